@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteoframe.plans import forecast as K
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
 from meteoframe.plans import stations as S
@@ -212,6 +213,45 @@ def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_heavy_stations(tables.temperature_readings(spark, root))
 
 
+# --- forecasts -------------------------------------------------------------------
+
+def _forecast_inputs(spark: SparkSession, root: str):
+    return (tables.temperature_readings(spark, root), tables.stations(spark, root),
+            tables.forecast_targets(spark, root))
+
+
+def kernel_forecast_sum(spark: SparkSession, root: str) -> DataFrame:
+    return K.kernel_forecast_sum(*_forecast_inputs(spark, root))
+
+
+def kernel_forecast_product(spark: SparkSession, root: str) -> DataFrame:
+    return K.kernel_forecast_product(*_forecast_inputs(spark, root))
+
+
+def kernel_forecast_narrow_place(spark: SparkSession, root: str) -> DataFrame:
+    return K.forecast_targets_both(*_forecast_inputs(spark, root), h_distance_km=100.0)
+
+
+def kernel_forecast_year_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    return K.forecast_targets_both(*_forecast_inputs(spark, root), cutoff="year")
+
+
+def kernel_forecast_sampled(spark: SparkSession, root: str) -> DataFrame:
+    return K.kernel_forecast_sampled(*_forecast_inputs(spark, root))
+
+
+def kernel_forecast_unseeded_sample(spark: SparkSession, root: str) -> DataFrame:
+    return K.kernel_forecast_unseeded_sample(*_forecast_inputs(spark, root))
+
+
+def forecast_at_stations(spark: SparkSession, root: str) -> DataFrame:
+    return K.forecast_at_stations(tables.temperature_readings(spark, root), tables.stations(spark, root))
+
+
+def forecast_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    return K.forecast_daily_series(*_forecast_inputs(spark, root))
+
+
 # Report order of the jobs written as text reports ('-' = descending).
 REPORTS = {
     "yearly_max_temperature_station": ["-station_id", "-max_temperature", "year"],
