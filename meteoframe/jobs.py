@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoframe.plans import forecast as K
+from meteoframe.plans import forecast_scoring as KS
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
 from meteoframe.plans import stations as S
@@ -252,6 +253,14 @@ def forecast_daily_series(spark: SparkSession, root: str) -> DataFrame:
     return K.forecast_daily_series(*_forecast_inputs(spark, root))
 
 
+def forecast_holdout_error(spark: SparkSession, root: str) -> DataFrame:
+    return KS.forecast_holdout_error(tables.temperature_readings(spark, root), tables.stations(spark, root))
+
+
+def bandwidth_selection(spark: SparkSession, root: str) -> DataFrame:
+    return KS.bandwidth_selection(tables.temperature_readings(spark, root), tables.stations(spark, root))
+
+
 # Report order of the jobs written as text reports ('-' = descending).
 REPORTS = {
     "yearly_max_temperature_station": ["-station_id", "-max_temperature", "year"],

@@ -52,3 +52,13 @@ def test_bandwidths_must_be_positive(spark, sf0001):
                tables.forecast_targets(spark, sf0001))
     with pytest.raises(ValueError):
         K.forecast_targets_both(t, s, g, h_date=0)
+
+
+def test_holdout_error_matches_brute_force(spark, sf0001):
+    from meteoframe.plans import forecast_scoring as KS
+    assert_same_as_sql(jobs.forecast_holdout_error(spark, sf0001), sf0001, KS.FORECAST_HOLDOUT_ERROR_SQL)
+
+
+def test_bandwidth_selection_matches_brute_force(spark, sf0001):
+    from meteoframe.plans import forecast_scoring as KS
+    assert_same_as_sql(jobs.bandwidth_selection(spark, sf0001), sf0001, KS.BANDWIDTH_SELECTION_SQL)
