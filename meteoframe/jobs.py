@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoframe.plans import forecast as K
 from meteoframe.plans import forecast_scoring as KS
+from meteoframe.plans import loading as LD
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
 from meteoframe.plans import stations as S
 from meteoframe.plans import temperature as T
+from meteoframe.session import new_work_dir
+from meteoframe.sources import lines as L
 from meteoframe.sources import tables
 
 # --- temperature reports -----------------------------------------------------
@@ -261,6 +264,49 @@ def bandwidth_selection(spark: SparkSession, root: str) -> DataFrame:
     return KS.bandwidth_selection(tables.temperature_readings(spark, root), tables.stations(spark, root))
 
 
+# --- loading raw delivered lines --------------------------------------------------
+
+def load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_temperature_lines(tables.reading_lines(spark, root))
+
+
+def load_precipitation_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_precipitation_lines(tables.reading_lines(spark, root))
+
+
+def load_station_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_station_lines(tables.reading_lines(spark, root))
+
+
+def load_region_station_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.parse_region_station_lines(tables.reading_lines(spark, root))
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.quarantine(tables.reading_lines(spark, root))
+
+
+def validate_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    return L.validate_files(tables.reading_lines(spark, root))
+
+
+def incremental_temperature_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all delivered temperature lines into a fresh table, then replay them: nothing is added twice."""
+    work = new_work_dir(spark, "incremental-temperature-load")
+    lines = tables.reading_lines(spark, root)
+    for _ in range(2):
+        LD.incremental_temperature_load(lines, f"{work}/readings", f"{work}/quarantine")
+    return LD.loaded_temperature_table(spark, f"{work}/readings")
+
+
+def store_readings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Write the readings partitioned by month into a fresh folder twice; the table is unchanged by the rerun."""
+    work = new_work_dir(spark, "readings-by-month")
+    t = tables.temperature_readings(spark, root)
+    LD.store_readings_by_month(t, f"{work}/table")
+    return LD.store_readings_by_month(t, f"{work}/table")
+
+
 # Report order of the jobs written as text reports ('-' = descending).
 REPORTS = {
     "yearly_max_temperature_station": ["-station_id", "-max_temperature", "year"],
