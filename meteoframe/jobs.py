@@ -20,6 +20,9 @@ from meteoframe.plans import temperature as T
 from meteoframe.session import new_work_dir
 from meteoframe.sources import lines as L
 from meteoframe.sources import tables
+from meteoframe.streaming import jobs as ST
+from meteoframe.streaming import replay as RP
+from meteoframe.streaming.sources import table_stream
 
 # --- temperature reports -----------------------------------------------------
 
@@ -307,6 +310,58 @@ def store_readings_by_month(spark: SparkSession, root: str) -> DataFrame:
     return LD.store_readings_by_month(t, f"{work}/table")
 
 
+# --- streams ------------------------------------------------------------------------
+# Each stream job reads the table's delivered file(s) in ``root`` as a file
+# stream, keeps its checkpoint and output in a fresh folder under the shared
+# checkpoint folder, processes everything available, and returns the result.
+
+def _stream(spark: SparkSession, root: str, table: str):
+    return table_stream(spark, root, table, glob=f"{table}.parquet")
+
+
+def stream_yearly_extremes(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-yearly-extremes")
+    return ST.yearly_extremes(_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/checkpoint")
+
+
+def stream_monthly_warm_station_count(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-warm-stations")
+    return ST.monthly_warm_station_count(_stream(spark, root, "temperature_readings"), f"{w}/out",
+                                         f"{w}/checkpoint")
+
+
+def stream_regional_precipitation(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-regional-precipitation")
+    return ST.regional_precipitation(_stream(spark, root, "precipitation_readings"),
+                                     tables.region_stations(spark, root), f"{w}/out", f"{w}/checkpoint")
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-late-arrivals")
+    return ST.late_arrivals(_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/checkpoint")
+
+
+def stream_deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-deduplicate")
+    return ST.deduplicate(_stream(spark, root, "temperature_readings"), f"{w}/curated", f"{w}/checkpoint")
+
+
+def stream_latest_readings(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-latest")
+    return ST.latest_readings(_stream(spark, root, "temperature_readings"), f"{w}/curated", f"{w}/checkpoint")
+
+
+def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-load-lines")
+    return ST.load_temperature_lines(_stream(spark, root, "reading_lines"), f"{w}/readings", f"{w}/quarantine",
+                                     f"{w}/checkpoint")
+
+
+def stream_daily_extremes_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Daily extremes as a watermarked stream consuming the readings in arrival order would leave them."""
+    return RP.daily_extremes_with_watermark(tables.temperature_readings(spark, root))
+
+
 # Report order of the jobs written as text reports ('-' = descending).
 REPORTS = {
     "yearly_max_temperature_station": ["-station_id", "-max_temperature", "year"],

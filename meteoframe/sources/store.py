@@ -34,30 +34,68 @@ def _published_batches(spark: SparkSession, table: str) -> bool:
     return any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p))
 
 
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The published rows of an append-only table, or an empty frame before the first run."""
+def read_batches(spark: SparkSession, table: str, schema, with_partitions: bool = False) -> DataFrame:
+    """The published rows of an append-only table, or an empty frame before the first run.
+
+    Folders of batches that never finished publishing are not read.
+    """
     if not _published_batches(spark, table):
         return spark.createDataFrame([], schema)
+    if with_partitions:
+        return spark.read.option("basePath", table).parquet(f"{table}/batch=*")
     return spark.read.schema(schema).parquet(f"{table}/batch=*")
 
 
-def append_new_rows(df: DataFrame, table: str, key, schema) -> int:
-    """Append rows of ``df`` whose ``key`` is not stored yet; returns nothing visible until published.
+def append_new_rows(df: DataFrame, table: str, key, schema, batch_name: str | None = None,
+                    null_safe: bool = False, prune_col: str | None = None) -> bool:
+    """Append rows of ``df`` whose ``key`` is not stored yet (all rows when ``key`` is None),
+    as one published batch folder.
 
-    The staging folder is created by this call under the table's own folder
-    and renamed into place as ``batch=<id>`` once fully written.
+    The rows are written to a staging folder that this call creates under the
+    table's folder and renamed to ``batch=<name>`` once complete, so readers
+    never see a partial batch.  With ``batch_name`` (a stream's batch id) a
+    batch that was already published is skipped, which makes replays after a
+    restart harmless.  ``null_safe`` matches NULL key values to NULL;
+    ``prune_col`` names a column the stored rows are partitioned by, so only
+    the partitions holding the new rows' values are read for the comparison.
+    Returns whether a batch was published.
     """
     spark = df.sparkSession
-    stored = read_batches(spark, table, schema).select(*key)
-    new = df.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
-    batch = uuid.uuid4().hex
-    staging = f"{table}/_staging/{batch}"
-    new.write.mode("errorifexists").parquet(staging)
-    fs, src, jvm = _fs(spark, staging)
+    batch = batch_name or uuid.uuid4().hex
+    fs, _, jvm = _fs(spark, table)
     dst = jvm.org.apache.hadoop.fs.Path(f"{table}/batch={batch}")
+    if fs.exists(dst):
+        return False
+    if key is None:
+        new = df
+    else:
+        new = _unseen(df, table, list(key), schema, null_safe, prune_col)
+    staging = f"{table}/_staging/{batch}-{uuid.uuid4().hex[:8]}"
+    writer = new.write.mode("errorifexists")
+    if prune_col is not None:
+        writer = writer.partitionBy(prune_col)
+    writer.parquet(staging)
+    fs, src, jvm = _fs(spark, staging)
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging}")
-    return 1
+    return True
+
+
+def _unseen(df: DataFrame, table: str, key, schema, null_safe: bool, prune_col) -> DataFrame:
+    spark = df.sparkSession
+    rows = df.dropDuplicates(key)
+    stored = read_batches(spark, table, schema, with_partitions=prune_col is not None)
+    if prune_col is not None and _published_batches(spark, table):
+        values = [r[0] for r in rows.select(prune_col).distinct().collect()]
+        stored = stored.where(F.col(prune_col).isin(values))
+    stored = stored.select(*key)
+    if null_safe:
+        a, b = rows.alias("a"), stored.alias("b")
+        cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in key]
+        new = a.join(b, cond, "left_anti")
+    else:
+        new = rows.join(stored, key, "left_anti")
+    return new
 
 
 def write_partitioned_by_month(df: DataFrame, path: str, date_col: str = "obs_date") -> None:
