@@ -107,6 +107,10 @@ def station_temperature_trend(spark: SparkSession, root: str) -> DataFrame:
     return T.station_temperature_trend(tables.temperature_readings(spark, root))
 
 
+def regional_monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return T.regional_monthly_temperature(tables.temperature_readings(spark, root), tables.region_stations(spark, root))
+
+
 def readings_with_calendar(spark: SparkSession, root: str) -> DataFrame:
     return T.readings_with_calendar(tables.temperature_readings(spark, root))
 

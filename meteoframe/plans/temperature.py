@@ -239,6 +239,14 @@ def yearly_station_temperature(t: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("observed_days")))
 
 
+def regional_monthly_temperature(t: DataFrame, region: DataFrame) -> DataFrame:
+    """Mean over the region's listed stations of their monthly mean temperature (midrange of days)."""
+    from meteoframe.operators.joins import semi_join_ids
+    m = station_monthly_means(semi_join_ids(t, region))
+    return (m.groupBy("year", "month")
+            .agg(F.avg("avg_temperature").alias("avg_temperature"), F.count(F.lit(1)).alias("n_stations")))
+
+
 def readings_with_calendar(t: DataFrame) -> DataFrame:
     from meteoframe.functions.calendar import with_calendar
     return with_calendar(t.select("station_id", "obs_date", "obs_time", "temperature"))
@@ -391,6 +399,13 @@ SELECT station_id, regr_slope(mean, CAST(year AS DOUBLE)) * 10 AS slope_per_deca
 FROM y GROUP BY station_id HAVING count(*) >= 10
 """
 
+REGIONAL_MONTHLY_TEMPERATURE_SQL = f"""
+WITH d AS ({_DAILY_SQL}),
+m AS (SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+             avg(mid) AS a FROM d WHERE station_id IN (SELECT station_id FROM region_stations) GROUP BY 1, 2, 3)
+SELECT year, month, avg(a) AS avg_temperature, CAST(count(*) AS BIGINT) AS n_stations FROM m GROUP BY 1, 2
+"""
+
 READINGS_WITH_CALENDAR_SQL = """
 SELECT station_id, obs_date, obs_time, temperature, CAST(year(obs_date) AS INTEGER) AS year,
        CAST(month(obs_date) AS INTEGER) AS month, CAST(day(obs_date) AS INTEGER) AS day,

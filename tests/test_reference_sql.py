@@ -28,6 +28,7 @@ CASES = {
     "frost_day_counts": T.FROST_DAY_COUNTS_SQL,
     "station_data_completeness": T.STATION_DATA_COMPLETENESS_SQL,
     "station_temperature_trend": T.STATION_TEMPERATURE_TREND_SQL,
+    "regional_monthly_temperature": T.REGIONAL_MONTHLY_TEMPERATURE_SQL,
     "readings_with_calendar": T.READINGS_WITH_CALENDAR_SQL,
     "regional_monthly_precipitation": P.REGIONAL_MONTHLY_PRECIPITATION_SQL,
     "regional_monthly_precipitation_joined": P.REGIONAL_MONTHLY_PRECIPITATION_JOINED_SQL,
