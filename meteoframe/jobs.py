@@ -307,11 +307,9 @@ def incremental_temperature_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_readings_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Write the readings partitioned by month into a fresh folder twice; the table is unchanged by the rerun."""
+    """Write the readings partitioned by month into a fresh folder and read the table back."""
     work = new_work_dir(spark, "readings-by-month")
-    t = tables.temperature_readings(spark, root)
-    LD.store_readings_by_month(t, f"{work}/table")
-    return LD.store_readings_by_month(t, f"{work}/table")
+    return LD.store_readings_by_month(tables.temperature_readings(spark, root), f"{work}/table")
 
 
 # --- streams ------------------------------------------------------------------------

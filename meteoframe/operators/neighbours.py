@@ -44,6 +44,24 @@ def _safe_radius(size: float) -> F.Column:
     return F.lit(EARTH_RADIUS_KM) * F.least(to_south, to_north, side)
 
 
+def _starting_level(pts: DataFrame, k: int) -> int:
+    """Smallest cell size whose 3 x 3 block holds about k + 1 points at the average density.
+
+    Reads one summary row (count and bounding box); finer levels would only
+    leave every point unresolved.
+    """
+    row = pts.agg(F.count(F.lit(1)).alias("n"), (F.max("lat") - F.min("lat")).alias("dlat"),
+                  (F.max("lon") - F.min("lon")).alias("dlon")).first()
+    if not row or not row["n"]:
+        return len(CELL_SIZES) - 1
+    area = max(row["dlat"] or 0.0, 1e-6) * max(row["dlon"] or 0.0, 1e-6)
+    target = math.sqrt(area * (k + 1) / row["n"]) / 3
+    for level, size in enumerate(CELL_SIZES):
+        if size >= target:
+            return level
+    return len(CELL_SIZES) - 1
+
+
 def k_nearest(points: DataFrame, k: int = 3, id_col: str = "station_id",
               lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
     """For each point, its ``k`` nearest other points (ties by neighbour id as text).
@@ -54,7 +72,10 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "station_id",
            .select(F.col(id_col).alias("id"), F.col(lat_col).alias("lat"), F.col(lon_col).alias("lon")))
     pending = pts
     answers = []
+    first = _starting_level(pts, k)
     for level, size in enumerate(CELL_SIZES):
+        if level < first:
+            continue
         last = level == len(CELL_SIZES) - 1
         ncols = int(360 / size)
         offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
@@ -78,9 +99,8 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "station_id",
         if last:
             ok = F.lit(True)
         resolved = status.where(ok).select("id")
-        done = cut_lineage(ranked.join(resolved, "id", "left_semi")
-                           .select(F.col("id").alias(id_col), "rank", F.col("nid").alias("neighbour_id"),
-                                   "distance_km"))
+        done = (ranked.join(resolved, "id", "left_semi")
+                .select(F.col("id").alias(id_col), "rank", F.col("nid").alias("neighbour_id"), "distance_km"))
         answers.append(done)
         if last:
             break

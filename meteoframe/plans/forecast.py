@@ -35,6 +35,7 @@ from meteoframe.functions.geo import haversine_km
 from meteoframe.functions.kernels import clock_hours, gaussian, season_days_from_offset, validate_bandwidths
 from meteoframe.functions.sampling import in_sample
 from meteoframe.operators.joins import checked_broadcast
+from meteoframe.session import cut_lineage
 
 DEFAULT_HOURS = (24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 H_DISTANCE_KM = 100000.0
@@ -56,15 +57,18 @@ def history_cube(t: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings usable as history, reduced to (station, day, observation hour) sums.
 
     Keeps readings with a temperature and an observation time whose station is
-    registered.  Repeated rows each count.
+    registered.  Repeated rows each count.  The cube is materialised once in
+    the shared checkpoint folder: every later branch of the plan reads it
+    instead of scanning the readings again, and its size does not grow with
+    the number of readings.
     """
     ids = stations.select("station_id").distinct()
     h = (t.where(F.col("temperature").isNotNull() & F.col("obs_time").isNotNull())
          .select("station_id", "obs_date", obs_hour().alias("o"), "temperature")
          .where(F.col("o").isNotNull())
          .join(checked_broadcast(ids), "station_id", "left_semi"))
-    return (h.groupBy("station_id", "obs_date", "o")
-            .agg(F.sum("temperature").alias("v"), F.count(F.lit(1)).cast("double").alias("n")))
+    return cut_lineage(h.groupBy("station_id", "obs_date", "o")
+                       .agg(F.sum("temperature").alias("v"), F.count(F.lit(1)).cast("double").alias("n")))
 
 
 def _hour_kernel(spark: SparkSession, hours, h_time: float) -> DataFrame:
