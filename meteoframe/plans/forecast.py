@@ -106,8 +106,8 @@ def kernel_forecast(t: DataFrame, stations: DataFrame, targets: DataFrame, hours
 
     # Part 1: history before the earliest cutoff, shared by every target.
     early = cube.crossJoin(first_cut).where(F.col("obs_date") < F.col("w0"))
-    res = (early.groupBy("station_id", "o", _residue(F.col("obs_date")).alias("r"))
-           .agg(F.sum("v").alias("v"), F.sum("n").alias("n")))
+    res = cut_lineage(early.groupBy("station_id", "o", _residue(F.col("obs_date")).alias("r"))
+                      .agg(F.sum("v").alias("v"), F.sum("n").alias("n")))
     res_h = (res.join(kh, "o").groupBy("station_id", "h", "r")
              .agg(F.sum(F.col("kh") * F.col("v")).alias("v"), F.sum(F.col("kh") * F.col("n")).alias("n")))
     p1_prod = (res_h.crossJoin(pairs)
@@ -128,9 +128,9 @@ def kernel_forecast(t: DataFrame, stations: DataFrame, targets: DataFrame, hours
     late = (cube.crossJoin(first_cut).where(F.col("obs_date") >= F.col("w0")).drop("w0")
             .join(pairs, F.col("obs_date") < F.col("cutoff_date"))
             .withColumn("ks", season_kernel(F.col("season_date"), _day_number(F.col("obs_date")))))
-    m = (late.groupBy("station_id", "o", "season_date", "cutoff_date")
-         .agg(F.sum("v").alias("v"), F.sum("n").alias("n"),
-              F.sum(F.col("ks") * F.col("v")).alias("kv"), F.sum(F.col("ks") * F.col("n")).alias("kn")))
+    m = cut_lineage(late.groupBy("station_id", "o", "season_date", "cutoff_date")
+                    .agg(F.sum("v").alias("v"), F.sum("n").alias("n"),
+                         F.sum(F.col("ks") * F.col("v")).alias("kv"), F.sum(F.col("ks") * F.col("n")).alias("kn")))
     p2_prod = (m.join(kh, "o").groupBy("station_id", "h", "season_date", "cutoff_date")
                .agg(F.sum(F.col("kh") * F.col("kv")).alias("pv"), F.sum(F.col("kh") * F.col("kn")).alias("pn")))
     p2_season = (m.groupBy("season_date", "cutoff_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.geo import haversine_km
 from meteoframe.functions.kernels import gaussian
+from meteoframe.functions.predicates import in_band
 from meteoframe.operators.joins import checked_broadcast
 from meteoframe.operators.neighbours import k_nearest
 from meteoframe.plans.temperature import yearly_station_temperature
@@ -23,16 +24,16 @@ def stations_with_readings_in_bands(t: DataFrame, p: DataFrame, temp=(25.0, 30.0
     Filters before aggregating, so each side shrinks to one row per station
     before the join.
     """
-    tt = _station_max(t.where(F.col("temperature").between(*temp)), "temperature", "max_temperature")
-    pp = _station_max(p.where(F.col("precipitation").between(*rain)), "precipitation", "max_precipitation")
+    tt = _station_max(t.where(in_band("temperature", *temp)), "temperature", "max_temperature")
+    pp = _station_max(p.where(in_band("precipitation", *rain)), "precipitation", "max_precipitation")
     return tt.join(pp, "station_id").select("station_id", "max_temperature", "max_precipitation")
 
 
 def stations_with_maxima_in_bands(t: DataFrame, p: DataFrame, temp=(25.0, 30.0),
                                   rain=(100.0, 200.0)) -> DataFrame:
     """Stations whose overall maxima lie inside both bands, station id descending."""
-    tt = _station_max(t, "temperature", "max_temperature").where(F.col("max_temperature").between(*temp))
-    pp = _station_max(p, "precipitation", "max_precipitation").where(F.col("max_precipitation").between(*rain))
+    tt = _station_max(t, "temperature", "max_temperature").where(in_band("max_temperature", *temp))
+    pp = _station_max(p, "precipitation", "max_precipitation").where(in_band("max_precipitation", *rain))
     return (tt.join(pp, "station_id").select("station_id", "max_temperature", "max_precipitation")
             .orderBy(F.desc("station_id")))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions.calendar import in_years
+from meteoframe.functions.predicates import above, at_least
 from meteoframe.operators.ranks import nearest_rank_percentiles, top_k
 from meteoframe.operators.summaries import arg_extreme, daily_extremes
 
@@ -70,14 +71,14 @@ def monthly_stations_above(t: DataFrame, threshold: float = 10.0, years=TEMPERAT
     aggregate runs over raw rows.
     """
     per_station = (_monthly(t, years).groupBy("year", "month", "station_id")
-                   .agg(F.max(F.col("temperature") > threshold).alias("warm")))
+                   .agg(F.max(above("temperature", threshold)).alias("warm")))
     return (per_station.groupBy("year", "month").agg(F.count_if("warm").alias("n_stations"))
             .orderBy(F.desc("year"), F.desc("month")))
 
 
 def monthly_distinct_readings(t: DataFrame, threshold: float = 10.0, years=TEMPERATURE_YEARS) -> DataFrame:
     """Distinct (station, temperature) pairs per month at or above ``threshold``."""
-    pairs = (_monthly(t, years).where(F.col("temperature") >= threshold)
+    pairs = (_monthly(t, years).where(at_least("temperature", threshold))
              .select("year", "month", "station_id", "temperature").distinct())
     return (pairs.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_distinct_readings"))
             .orderBy(F.desc("n_distinct_readings"), "year", "month"))
@@ -91,8 +92,7 @@ def monthly_readings_above(t: DataFrame, threshold: float = 10.0, years=TEMPERAT
     the newest month comes first; without it they are absent and the largest
     count comes first.
     """
-    v = F.col("temperature")
-    cond = v >= threshold if inclusive else v > threshold
+    cond = at_least("temperature", threshold) if inclusive else above("temperature", threshold)
     rows = _monthly(t, years)
     if keep_zero:
         return (rows.groupBy("year", "month").agg(F.count_if(cond).alias("n_readings"))
