@@ -99,6 +99,10 @@ def frost_day_counts(spark: SparkSession, root: str) -> DataFrame:
     return T.frost_day_counts(tables.temperature_readings(spark, root))
 
 
+def frost_free_season(spark: SparkSession, root: str) -> DataFrame:
+    return T.frost_free_season(tables.temperature_readings(spark, root))
+
+
 def station_data_completeness(spark: SparkSession, root: str) -> DataFrame:
     return T.station_data_completeness(tables.temperature_readings(spark, root))
 
@@ -139,6 +143,10 @@ def monthly_station_precipitation_totals(spark: SparkSession, root: str) -> Data
     return P.monthly_station_precipitation_totals(tables.precipitation_readings(spark, root))
 
 
+def monthly_precipitation_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    return P.monthly_precipitation_anomaly(tables.precipitation_readings(spark, root))
+
+
 def wet_day_counts(spark: SparkSession, root: str) -> DataFrame:
     return P.wet_day_counts(tables.precipitation_readings(spark, root))
 

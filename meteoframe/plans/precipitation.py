@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.calendar import in_years
@@ -96,6 +96,23 @@ def longest_dry_spell(p: DataFrame) -> DataFrame:
                     F.col("b.s").alias("dry_start")))
 
 
+def monthly_precipitation_anomaly(p: DataFrame, normal_years=(1961, 1990)) -> DataFrame:
+    """Each station's monthly total against its own normal for that calendar month.
+
+    The normal is the mean of the station's monthly totals over ``normal_years``
+    (years with a total); ``ratio`` is total / normal, NULL when the normal is
+    0 or missing.  A window over (station, calendar month) sees at most one
+    row per year.
+    """
+    m = monthly_station_precipitation_totals(p)
+    w = Window.partitionBy("station_id", "month")
+    normal = F.avg(F.when(F.col("year").between(*normal_years), F.col("total_precipitation"))).over(w)
+    m = m.withColumn("normal", normal)
+    return m.select("station_id", "year", "month", "total_precipitation", "normal",
+                    (F.col("total_precipitation") - F.col("normal")).alias("anomaly"),
+                    F.try_divide(F.col("total_precipitation"), F.col("normal")).alias("ratio"))
+
+
 _P_YEARS = "precipitation IS NOT NULL AND obs_date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'"
 
 REGIONAL_MONTHLY_PRECIPITATION_SQL = f"""
@@ -148,6 +165,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY year(obs_date) ORDER BY total DE
 SELECT CAST(year(obs_date) AS INTEGER) AS year, station_id, obs_date, total AS max_daily_total FROM r WHERE rn = 1
 """
 
+MONTHLY_PRECIPITATION_ANOMALY_SQL = """
+WITH m AS (SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+                  sum(precipitation) AS total_precipitation
+           FROM precipitation_readings WHERE precipitation IS NOT NULL GROUP BY 1, 2, 3),
+n AS (SELECT station_id, month, avg(total_precipitation) AS normal FROM m WHERE year BETWEEN 1961 AND 1990 GROUP BY 1, 2)
+SELECT m.station_id, m.year, m.month, m.total_precipitation, n.normal, m.total_precipitation - n.normal AS anomaly,
+       CASE WHEN n.normal <> 0 THEN m.total_precipitation / n.normal END AS ratio
+FROM m LEFT JOIN n ON m.station_id = n.station_id AND m.month = n.month
+"""
+
 LONGEST_DRY_SPELL_SQL = f"""
 WITH d AS (SELECT *, CAST(year(obs_date) AS INTEGER) AS year FROM ({_P_DAILY_SQL})),
 dry AS (SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY station_id, year ORDER BY obs_date) AS INTEGER) AS g

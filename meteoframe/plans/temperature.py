@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoframe.functions.calendar import in_years
+from meteoframe.functions.calendar import days_in_year, in_years, with_calendar
+from meteoframe.operators.joins import semi_join_ids
 from meteoframe.functions.predicates import above, at_least
 from meteoframe.operators.ranks import nearest_rank_percentiles, top_k
+from meteoframe.operators.runs import day_runs
 from meteoframe.operators.summaries import arg_extreme, daily_extremes
 
 TEMPERATURE_YEARS = (1950, 2014)
@@ -141,7 +143,6 @@ def monthly_temperature_anomaly(t: DataFrame, normal_years=(1961, 1990)) -> Data
     The normal is a window average over the station's monthly means (at most
     one row per year), so no second scan or join of the readings is needed.
     """
-    from pyspark.sql import Window
     m = station_monthly_means(t)
     first, last = normal_years
     in_normal = F.col("year").between(first, last)
@@ -206,9 +207,25 @@ def frost_day_counts(t: DataFrame, threshold: float = 0.0) -> DataFrame:
                  F.count(F.lit(1)).alias("observed_days")))
 
 
+def frost_free_season(t: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Per station and year, the longest run of consecutive observed days with minimum at or above ``threshold``.
+
+    Runs stay within the calendar year; an unobserved or frosty day ends
+    them.  The earliest run wins ties; a year without such a day has 0 days.
+    """
+    days = _station_year_days(t)
+    observed = days.select("station_id", "year").distinct()
+    runs = day_runs(days.where(F.col("min_value") >= threshold), ["station_id", "year"])
+    best = runs.groupBy("station_id", "year").agg(
+        F.min(F.struct((-F.col("n_days")).alias("o"), F.col("start_date").alias("s"),
+                       F.col("end_date").alias("e"))).alias("b"))
+    return (observed.join(best, ["station_id", "year"], "left")
+            .select("station_id", "year", F.coalesce(-F.col("b.o"), F.lit(0)).cast("int").alias("frost_free_days"),
+                    F.col("b.s").alias("season_start"), F.col("b.e").alias("season_end")))
+
+
 def station_data_completeness(t: DataFrame) -> DataFrame:
     """Observed days per station-year as a share of the year's days."""
-    from meteoframe.functions.calendar import days_in_year
     per = (_station_year_days(t).groupBy("station_id", "year")
            .agg(F.count(F.lit(1)).alias("observed_days"), F.sum("n_readings").alias("n_readings")))
     diy = days_in_year(F.col("year")).cast("int")
@@ -241,14 +258,12 @@ def yearly_station_temperature(t: DataFrame) -> DataFrame:
 
 def regional_monthly_temperature(t: DataFrame, region: DataFrame) -> DataFrame:
     """Mean over the region's listed stations of their monthly mean temperature (midrange of days)."""
-    from meteoframe.operators.joins import semi_join_ids
     m = station_monthly_means(semi_join_ids(t, region))
     return (m.groupBy("year", "month")
             .agg(F.avg("avg_temperature").alias("avg_temperature"), F.count(F.lit(1)).alias("n_stations")))
 
 
 def readings_with_calendar(t: DataFrame) -> DataFrame:
-    from meteoframe.functions.calendar import with_calendar
     return with_calendar(t.select("station_id", "obs_date", "obs_time", "temperature"))
 
 
@@ -380,6 +395,19 @@ SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year,
 FROM d GROUP BY 1, 2
 """
 
+FROST_FREE_SEASON_SQL = f"""
+WITH d AS (SELECT *, CAST(year(obs_date) AS INTEGER) AS year FROM ({_DAILY_SQL})),
+ok AS (SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY station_id, year ORDER BY obs_date) AS INTEGER) AS g
+       FROM d WHERE mn >= 0),
+runs AS (SELECT station_id, year, min(obs_date) AS s, max(obs_date) AS e, CAST(count(*) AS INTEGER) AS n
+         FROM ok GROUP BY station_id, year, g),
+best AS (SELECT *, row_number() OVER (PARTITION BY station_id, year ORDER BY n DESC, s) AS rn FROM runs),
+obs AS (SELECT DISTINCT station_id, year FROM d)
+SELECT o.station_id, o.year, CAST(coalesce(b.n, 0) AS INTEGER) AS frost_free_days, b.s AS season_start,
+       b.e AS season_end
+FROM obs o LEFT JOIN best b ON o.station_id = b.station_id AND o.year = b.year AND b.rn = 1
+"""
+
 STATION_DATA_COMPLETENESS_SQL = f"""
 WITH d AS ({_DAILY_SQL}),
 y AS (SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS observed_days,

@@ -98,6 +98,20 @@ def _unseen(df: DataFrame, table: str, key, schema, null_safe: bool, prune_col)
     return new
 
 
+def publish_snapshot(df: DataFrame, table: str, version: int) -> bool:
+    """Publish the full content of a small result as version ``version`` (skipped if already published)."""
+    return append_new_rows(df, table, None, df.schema, batch_name=f"{version:012d}")
+
+
+def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The newest published version of a snapshot table."""
+    fs, p, _ = _fs(spark, table)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch="))
+    if not names:
+        raise FileNotFoundError(f"no published snapshot in {table}")
+    return spark.read.parquet(f"{table}/{names[-1]}")
+
+
 def write_partitioned_by_month(df: DataFrame, path: str, date_col: str = "obs_date") -> None:
     """Write ``df`` partitioned by year and month, replacing only the partitions it contains.
 

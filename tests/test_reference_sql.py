@@ -26,6 +26,7 @@ CASES = {
     "warmest_stations_per_year": T.WARMEST_STATIONS_PER_YEAR_SQL,
     "summer_day_counts": T.SUMMER_DAY_COUNTS_SQL,
     "frost_day_counts": T.FROST_DAY_COUNTS_SQL,
+    "frost_free_season": T.FROST_FREE_SEASON_SQL,
     "station_data_completeness": T.STATION_DATA_COMPLETENESS_SQL,
     "station_temperature_trend": T.STATION_TEMPERATURE_TREND_SQL,
     "regional_monthly_temperature": T.REGIONAL_MONTHLY_TEMPERATURE_SQL,
@@ -35,6 +36,7 @@ CASES = {
     "readings_in_region": P.READINGS_IN_REGION_SQL,
     "daily_station_precipitation_totals": P.DAILY_STATION_PRECIPITATION_TOTALS_SQL,
     "monthly_station_precipitation_totals": P.MONTHLY_STATION_PRECIPITATION_TOTALS_SQL,
+    "monthly_precipitation_anomaly": P.MONTHLY_PRECIPITATION_ANOMALY_SQL,
     "wet_day_counts": P.WET_DAY_COUNTS_SQL,
     "yearly_precipitation_extremes": P.YEARLY_PRECIPITATION_EXTREMES_SQL,
     "longest_dry_spell": P.LONGEST_DRY_SPELL_SQL,
