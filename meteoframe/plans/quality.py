@@ -132,6 +132,12 @@ SELECT station_id, obs_date, obs_time, temperature, quality, received_at FROM (
   FROM temperature_readings WHERE obs_time IS NOT NULL) WHERE rn = 1
 """
 
+APPROX_HEAVY_STATIONS_SQL = """
+SELECT station_id, count(*) / (SELECT count(*) FROM temperature_readings) AS approx_share
+FROM temperature_readings GROUP BY station_id
+HAVING count(*) / (SELECT count(*) FROM temperature_readings) >= 0.05
+"""
+
 SAMPLE_READINGS_SQL = """
 SELECT * FROM temperature_readings
 WHERE obs_time IS NOT NULL

@@ -55,6 +55,7 @@ CASES = {
     "deduplicate_readings": Q.DEDUPLICATE_READINGS_SQL,
     "latest_corrected_readings": Q.LATEST_CORRECTED_READINGS_SQL,
     "sample_readings": Q.SAMPLE_READINGS_SQL,
+    "approx_heavy_stations": Q.APPROX_HEAVY_STATIONS_SQL,
 }
 
 
