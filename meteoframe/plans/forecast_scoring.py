@@ -76,10 +76,12 @@ def _convolve_station(combos):
 
 
 def holdout_predictions(t: DataFrame, stations: DataFrame, distance_grid, date_grid, time_grid,
-                        validation_year: int = 2014) -> tuple[DataFrame, list]:
-    """Validation rows with one prediction column per grid point and kernel.
+                        validation_year: int = 2014) -> DataFrame:
+    """Every validation row with one prediction per kernel and grid point.
 
-    Returns the DataFrame and the list of ``(kernel, h_distance, h_date, h_time, column)``.
+    Columns: the validation station, season residue, hour, temperature,
+    ``kernel``, ``h_distance_km``, ``h_date``, ``h_time`` and ``prediction``
+    (NULL when the weights sum to zero).
     """
     validate_bandwidths(*distance_grid, *date_grid, *time_grid)
     spark = t.sparkSession
@@ -113,76 +115,75 @@ def holdout_predictions(t: DataFrame, stations: DataFrame, distance_grid, date_g
                             F.col("longitude").alias("v_lon"))
     hcoords = coords.select("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
 
-    pairs = (targets.join(tcoords, "vs").join(q, ["rho", "h"]).join(station_tot, "station_id")
+    # The convolved table is streamed; the targets (at most stations x 365 x 24)
+    # and the per-station tables are the broadcast sides, after size checks.
+    located = checked_broadcast(targets.join(tcoords, "vs"))
+    pairs = (q.join(located, ["rho", "h"]).join(checked_broadcast(station_tot), "station_id")
              .join(hcoords, "station_id")
              .withColumn("km", haversine_km(F.col("v_lat"), F.col("v_lon"), F.col("s_lat"), F.col("s_lon"))))
-    aggs = []
-    for a, hd in enumerate(distance_grid):
-        kp = gaussian(F.col("km"), hd)
-        aggs += [F.sum(kp * F.col("tv")).alias(f"pv{a}"), F.sum(kp * F.col("tn")).alias(f"pn{a}")]
-        for i in range(len(combos)):
-            aggs += [F.sum(kp * F.col(f"qv{i}")).alias(f"xv{a}_{i}"), F.sum(kp * F.col(f"qn{i}")).alias(f"xn{a}_{i}")]
-    placed = pairs.groupBy("vs", "rho", "h").agg(*aggs)
-
-    season_aggs = []
-    for b, hdate in enumerate(date_grid):
-        ks = gaussian(season_days_from_offset(F.col("rho") - F.col("r")).cast("double"), hdate)
-        season_aggs += [F.sum(ks * F.col("v")).alias(f"sv{b}"), F.sum(ks * F.col("n")).alias(f"sn{b}")]
+    # One row per (target, distance bandwidth): a handful of sums, not a wide aggregate.
+    dist = spark.createDataFrame([(a, float(hd)) for a, hd in enumerate(distance_grid)], "a int, hd double")
+    kp = gaussian(F.col("km"), F.col("hd"))
+    sums = [F.sum(kp * F.col("tv")).alias("pv"), F.sum(kp * F.col("tn")).alias("pn")]
+    for i in range(len(combos)):
+        sums += [F.sum(kp * F.col(f"qv{i}")).alias(f"xv{i}"), F.sum(kp * F.col(f"qn{i}")).alias(f"xn{i}")]
+    placed = pairs.crossJoin(F.broadcast(dist)).groupBy("vs", "rho", "h", "hd").agg(*sums)
+
+    date_idx = spark.createDataFrame([(b, float(x)) for b, x in enumerate(date_grid)], "b int, hdate double")
     rhos = targets.select("rho").distinct()
-    season = res_all.crossJoin(F.broadcast(rhos)).groupBy("rho").agg(*season_aggs)
+    ks = gaussian(season_days_from_offset(F.col("rho") - F.col("r")).cast("double"), F.col("hdate"))
+    season = (res_all.crossJoin(F.broadcast(rhos)).crossJoin(F.broadcast(date_idx))
+              .groupBy("rho", "hdate").agg(F.sum(ks * F.col("v")).alias("sv"), F.sum(ks * F.col("n")).alias("sn")))
+    season = season.groupBy("rho").pivot("hdate", [float(x) for x in date_grid]).agg(
+        F.first("sv").alias("sv"), F.first("sn").alias("sn"))
 
-    hour_aggs = []
-    for c, ht in enumerate(time_grid):
-        kh = gaussian(clock_hours(F.col("h"), F.col("o")).cast("double"), ht)
-        hour_aggs += [F.sum(kh * F.col("v")).alias(f"hv{c}"), F.sum(kh * F.col("n")).alias(f"hn{c}")]
+    time_idx = spark.createDataFrame([(c, float(x)) for c, x in enumerate(time_grid)], "c int, ht double")
     hours = spark.range(24).select(F.col("id").cast("int").alias("h"))
-    hour = hour_tot.crossJoin(F.broadcast(hours)).groupBy("h").agg(*hour_aggs)
-
-    scored = (valid.join(placed, ["vs", "rho", "h"], "left").join(season, "rho", "left")
-              .join(hour, "h", "left"))
-    cols, spec = [F.col("temperature")], []
-    for a, hd in enumerate(distance_grid):
-        for i, (hdate, ht) in enumerate(combos):
-            b, c = date_grid.index(hdate), time_grid.index(ht)
-            num = F.col(f"pv{a}") + F.col(f"sv{b}") + F.col(f"hv{c}")
-            den = F.col(f"pn{a}") + F.col(f"sn{b}") + F.col(f"hn{c}")
-            name_s, name_p = f"sum_{a}_{i}", f"product_{a}_{i}"
-            cols += [F.try_divide(num, den).alias(name_s),
-                     F.try_divide(F.col(f"xv{a}_{i}"), F.col(f"xn{a}_{i}")).alias(name_p)]
-            spec += [("sum", hd, hdate, ht, name_s), ("product", hd, hdate, ht, name_p)]
-    return scored.select(*cols), spec
-
-
-def _error_rows(pred: DataFrame, spec) -> DataFrame:
-    """One row per grid point with count, MAE, RMSE and bias over predicted rows."""
-    aggs = []
-    for _, _, _, _, name in spec:
-        err = F.col(name) - F.col("temperature")
-        aggs += [F.count(F.col(name)).alias(f"n_{name}"), F.avg(F.abs(err)).alias(f"mae_{name}"),
-                 F.sqrt(F.avg(err * err)).alias(f"rmse_{name}"), F.avg(err).alias(f"bias_{name}")]
-    wide = pred.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("kernel"), F.lit(float(hd)).alias("h_distance_km"),
-                 F.lit(float(hdate)).alias("h_date"), F.lit(float(ht)).alias("h_time"),
-                 F.col(f"n_{name}").alias("n_predicted"), F.col(f"mae_{name}").alias("mae"),
-                 F.col(f"rmse_{name}").alias("rmse"), F.col(f"bias_{name}").alias("bias"))
-        for k, hd, hdate, ht, name in spec]))
-    return wide.select(rows.alias("g")).select("g.*")
+    kh = gaussian(clock_hours(F.col("h"), F.col("o")).cast("double"), F.col("ht"))
+    hour = (hour_tot.crossJoin(F.broadcast(hours)).crossJoin(F.broadcast(time_idx))
+            .groupBy("h", "ht").agg(F.sum(kh * F.col("v")).alias("hv"), F.sum(kh * F.col("n")).alias("hn")))
+    hour = hour.groupBy("h").pivot("ht", [float(x) for x in time_grid]).agg(
+        F.first("hv").alias("hv"), F.first("hn").alias("hn"))
+
+    def pivoted(value: float, name: str) -> F.Column:
+        return F.col(f"`{value}_{name}`")
+
+    grid_points = []
+    for i, (hdate, ht) in enumerate(combos):
+        num = F.col("pv") + pivoted(hdate, "sv") + pivoted(ht, "hv")
+        den = F.col("pn") + pivoted(hdate, "sn") + pivoted(ht, "hn")
+        for kernel, pred in (("sum", F.try_divide(num, den)),
+                             ("product", F.try_divide(F.col(f"xv{i}"), F.col(f"xn{i}")))):
+            grid_points.append(F.struct(F.lit(kernel).alias("kernel"), F.col("hd").alias("h_distance_km"),
+                                        F.lit(float(hdate)).alias("h_date"), F.lit(float(ht)).alias("h_time"),
+                                        pred.alias("prediction")))
+    preds = (placed.join(F.broadcast(season), "rho", "left").join(F.broadcast(hour), "h", "left")
+             .select("vs", "rho", "h", F.explode(F.array(*grid_points)).alias("g"))
+             .select("vs", "rho", "h", "g.*"))
+    return valid.join(preds, ["vs", "rho", "h"], "left")
+
+
+def _error_rows(pred: DataFrame) -> DataFrame:
+    """One row per grid point with count, MAE, RMSE and bias over rows with a prediction."""
+    err = F.col("prediction") - F.col("temperature")
+    return (pred.groupBy("kernel", "h_distance_km", "h_date", "h_time")
+            .agg(F.count("prediction").alias("n_predicted"), F.avg(F.abs(err)).alias("mae"),
+                 F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("bias")))
 
 
 def forecast_holdout_error(t: DataFrame, stations: DataFrame, h_distance_km: float = 100000.0,
                            h_date: float = 10.0, h_time: float = 4.0, validation_year: int = 2014) -> DataFrame:
     """Error of both kernel combinations predicting every reading of ``validation_year``."""
-    pred, spec = holdout_predictions(t, stations, (h_distance_km,), (h_date,), (h_time,), validation_year)
-    return _error_rows(pred, spec).select("kernel", "n_predicted", "mae", "rmse", "bias")
+    pred = holdout_predictions(t, stations, (h_distance_km,), (h_date,), (h_time,), validation_year)
+    return _error_rows(pred).select("kernel", "n_predicted", "mae", "rmse", "bias")
 
 
 def bandwidth_selection(t: DataFrame, stations: DataFrame, distance_grid=DISTANCE_GRID, date_grid=DATE_GRID,
                         time_grid=TIME_GRID, validation_year: int = 2014) -> DataFrame:
     """Held-out MAE on a bandwidth grid; ``is_best`` marks the lowest MAE per kernel combination."""
-    pred, spec = holdout_predictions(t, stations, tuple(distance_grid), tuple(date_grid), tuple(time_grid),
-                                     validation_year)
-    errs = _error_rows(pred, spec)
+    pred = holdout_predictions(t, stations, tuple(distance_grid), tuple(date_grid), tuple(time_grid),
+                               validation_year)
+    errs = _error_rows(pred)
     w = Window.partitionBy("kernel").orderBy(F.col("mae").asc_nulls_last(), "h_distance_km", "h_date", "h_time")
     return (errs.withColumn("_rn", F.row_number().over(w))
             .select("kernel", "h_distance_km", "h_date", "h_time", "n_predicted", "mae",
