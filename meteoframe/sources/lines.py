@@ -122,7 +122,7 @@ def quarantine(lines: DataFrame, kinds=KINDS) -> DataFrame:
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """Per file: distinct, valid, rejected and repeated lines, first bad line, strict verdict."""
+    """Per file: distinct, valid, rejected and repeated lines, first bad line, strict-mode result."""
     per_line = (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")))
     c = with_fields(per_line).withColumn("reason", rejection_reason(kind_of()))
     bad = F.col("reason").isNotNull()
