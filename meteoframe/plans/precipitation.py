@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoframe.functions.calendar import in_years
 from meteoframe.operators.joins import checked_broadcast, semi_join_ids
 from meteoframe.operators.runs import day_runs
-from meteoframe.operators.summaries import daily_totals
+from meteoframe.operators.summaries import daily_totals, mean_of_group_means
 
 PRECIPITATION_YEARS = (1993, 2016)
 
@@ -28,22 +28,17 @@ def monthly_station_precipitation_totals(p: DataFrame) -> DataFrame:
             .agg(F.sum(v).alias("total_precipitation"), F.count(F.lit(1)).alias("n_readings")))
 
 
-def _monthly_station_totals(p: DataFrame, years) -> DataFrame:
-    return (in_years(_valid(p), *years)
-            .groupBy(F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "station_id")
-            .agg(F.sum("precipitation").alias("total")))
-
-
 def regional_precipitation_ranked(p: DataFrame, region: DataFrame, years=PRECIPITATION_YEARS) -> DataFrame:
     """Mean over listed stations of their monthly totals; a repeated listing counts once.
 
     The region list is de-duplicated and broadcast after a size check, so the
     readings are filtered map-side with no shuffle before the first aggregate.
     """
-    kept = semi_join_ids(p, region)
-    totals = _monthly_station_totals(kept, years)
-    return (totals.groupBy("year", "month").agg(F.avg("total").alias("avg_precipitation"))
-            .orderBy(F.desc("avg_precipitation"), "year", "month"))
+    kept = in_years(_valid(semi_join_ids(p, region)), *years).select(
+        F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "station_id", "precipitation")
+    means = mean_of_group_means(kept, ["year", "month", "station_id"], ["year", "month"], "precipitation",
+                                inner_agg=F.sum, out="avg_precipitation")
+    return means.orderBy(F.desc("avg_precipitation"), "year", "month")
 
 
 def regional_precipitation_by_month(p: DataFrame, region: DataFrame, years=PRECIPITATION_YEARS) -> DataFrame:
