@@ -97,6 +97,8 @@ def test_watermark_stream_in_arrival_order_equals_replay(spark):
     conformed = tables.conform(df, tables.schemas.TEMPERATURE_READINGS)
     expected = RP.daily_extremes_with_watermark(conformed)
     assert sorted(rows_of(got)) == sorted(rows_of(expected))
+    closed = rows_of(ST.closed_daily_extremes(spark, os.path.join(work, "out")))
+    assert sorted(closed) == sorted(r for r in rows_of(expected) if r[1] <= "2000-01-12")
     late = spark.read.parquet(os.path.join(work, "late", "batch=*"))
     assert sorted(rows_of(late)) == sorted(rows_of(RP.late_readings(conformed)))
     assert RP.late_readings(conformed).count() == 1
