@@ -11,6 +11,7 @@ from meteoframe.plans import loading as LD
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
 from meteoframe.plans import temperature as T
+from meteoframe.sources import lines as L
 from meteoframe.sources import tables
 from meteoframe.streaming import jobs as ST
 from meteoframe.streaming import replay as RP
@@ -102,3 +103,22 @@ def test_watermark_stream_in_arrival_order_equals_replay(spark):
     late = spark.read.parquet(os.path.join(work, "late", "batch=*"))
     assert sorted(rows_of(late)) == sorted(rows_of(RP.late_readings(conformed)))
     assert RP.late_readings(conformed).count() == 1
+
+
+def test_line_loading_stream_survives_restarts_and_redelivery(spark, odd):
+    lines = tables.reading_lines(spark, odd)
+    work = tempfile.mkdtemp(prefix="stream-lines-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    first = lines.where(F.col("line_no") % 2 == 0)
+    _deliver(first, inbox, 2, "a")
+    table, quarantine, cp = (os.path.join(work, x) for x in ("t", "q", "cp"))
+    ST.load_temperature_lines(table_stream(spark, inbox, "reading_lines", max_files_per_trigger=1),
+                              table, quarantine, cp)
+    # More files arrive, and earlier lines are delivered once more.
+    _deliver(lines, inbox, 3, "b")
+    got = ST.load_temperature_lines(table_stream(spark, inbox, "reading_lines", max_files_per_trigger=2),
+                                    table, quarantine, cp)
+    assert_same_rows(rows_of(got), rows_of(L.parse_temperature_lines(lines)))
+    q = spark.read.parquet(os.path.join(quarantine, "batch=*"))
+    assert_same_rows(rows_of(q), rows_of(L.quarantine(lines, kinds=("temperature-readings",))))
