@@ -1,4 +1,4 @@
-"""Run one job: ``python -m meteoframe JOB INPUT_DIR OUTPUT_DIR [--master URL]``.
+"""Run one job: ``python -m meteoframe JOB INPUT_DIR OUTPUT_DIR [--master URL]``; ``--list`` lists jobs.
 
 INPUT_DIR holds the tables as ``<table>.parquet``.  Report jobs are written
 as one semicolon-separated text file in report order; other jobs as Parquet.
@@ -22,6 +22,12 @@ def job_names() -> list[str]:
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m meteoframe", description=__doc__.splitlines()[0])
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in job_names():
+            print(f"{name}: {(getattr(jobs, name).__doc__ or '').strip().splitlines()[0]}")
+        return 0
     parser.add_argument("job", choices=job_names())
     parser.add_argument("input_dir")
     parser.add_argument("output_dir")
