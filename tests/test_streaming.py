@@ -67,6 +67,8 @@ def test_curated_streams_survive_restarts_and_replays(spark, odd):
     assert_same_rows(rows_of(dedup), rows_of(Q.deduplicate_readings(t)))
     assert_same_rows(rows_of(latest), rows_of(Q.latest_corrected_readings(t)))
     assert_same_rows(rows_of(yearly), rows_of(T.yearly_extremes_with_stations(t)))
+    compacted = ST.compact_curated(spark, os.path.join(work, "latest"), os.path.join(work, "latest-compact"))
+    assert_same_rows(rows_of(compacted), rows_of(latest))
 
 
 def test_watermark_stream_in_arrival_order_equals_replay(spark):
