@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 READING_KEY = ("station_id", "obs_date", "obs_time")
@@ -16,10 +16,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key=READING_KEY, value: str = "temperature") -> DataFrame:
     """One row per key: latest ``received_at``, then largest value (null lowest), then smallest quality.
 
-    The winner depends only on row contents, so the result is the same for
-    any arrival order and merging the same rows again changes nothing.
+    Written as a minimum over an ordering struct, so it aggregates partially
+    on the map side: each task ships at most one row per key, even when one
+    key was delivered a huge number of times.  The winner depends only on row
+    contents, so the result is the same for any arrival order and merging the
+    same rows again changes nothing.
     """
-    w = Window.partitionBy(*key).orderBy(F.col("received_at").desc_nulls_last(),
-                                         F.col(value).desc_nulls_last(),
-                                         F.col("quality").asc_nulls_last())
-    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+    key = list(key)
+    others = [c for c in df.columns if c not in key]
+    received, v, quality = F.col("received_at"), F.col(value), F.col("quality")
+    order = F.struct(
+        received.isNull().alias("o0"), (-F.unix_micros(received)).alias("o1"),
+        v.isNull().alias("o2"), (-v).alias("o3"),
+        quality.isNull().alias("o4"), quality.alias("o5"),
+        F.struct(*others).alias("row"))
+    best = df.groupBy(*key).agg(F.min(order).alias("_best"))
+    return best.select(*key, *[F.col(f"_best.row.{c}").alias(c) for c in others]).select(*df.columns)

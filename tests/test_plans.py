@@ -48,3 +48,9 @@ def test_dimension_joins_broadcast(spark, sf0001):
 def test_warm_station_count_has_no_distinct_aggregate(spark, sf0001):
     plan = _plan(jobs.monthly_warm_station_count(spark, sf0001))
     assert "count(distinct" not in plan.lower()
+
+
+def test_latest_version_is_combined_map_side(spark, sf0001):
+    plan = _plan(jobs.latest_corrected_readings(spark, sf0001))
+    assert "Window" not in plan
+    assert "partial_min" in plan
