@@ -73,6 +73,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise a DataFrame in the shared checkpoint folder (eager, reliable)."""
+    """Materialise a DataFrame in the shared checkpoint folder (eager, reliable).
+
+    The frame is persisted while the checkpoint is written, so its plan runs
+    once rather than once for the count and again for the files.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
