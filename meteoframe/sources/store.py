@@ -103,12 +103,19 @@ def publish_snapshot(df: DataFrame, table: str, version: int) -> bool:
     return append_new_rows(df, table, None, df.schema, batch_name=f"{version:012d}")
 
 
-def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The newest published version of a snapshot table."""
+def read_latest_snapshot(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """The newest published version of a snapshot table.
+
+    Before any version is published the result is empty with ``schema``.
+    """
     fs, p, _ = _fs(spark, table)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch="))
+    names = []
+    if fs.exists(p):
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch="))
     if not names:
-        raise FileNotFoundError(f"no published snapshot in {table}")
+        if schema is None:
+            raise FileNotFoundError(f"no published snapshot in {table}")
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{table}/{names[-1]}")
 
 

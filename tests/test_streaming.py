@@ -124,3 +124,13 @@ def test_line_loading_stream_survives_restarts_and_redelivery(spark, odd):
     assert_same_rows(rows_of(got), rows_of(L.parse_temperature_lines(lines)))
     q = spark.read.parquet(os.path.join(quarantine, "batch=*"))
     assert_same_rows(rows_of(q), rows_of(L.quarantine(lines, kinds=("temperature-readings",))))
+
+
+def test_report_stream_over_an_empty_inbox_is_empty(spark):
+    work = tempfile.mkdtemp(prefix="empty-stream-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    out = ST.yearly_extremes(table_stream(spark, inbox, "temperature_readings"), os.path.join(work, "out"),
+                             os.path.join(work, "cp"))
+    assert out.count() == 0
+    assert out.columns == ["year", "max_temperature", "max_station_id", "min_temperature", "min_station_id"]
