@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the library's plans.  Timestamps are wall-clock values,
 # so the session time zone is pinned to UTC to keep them unchanged.
@@ -48,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="meteoframe-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", path)
@@ -64,15 +63,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    """A fresh, unique folder name under the shared checkpoint folder.
+
+    Spark creates the folder when it first writes there, so the name works on
+    any file system Spark can reach.
+    """
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    The table cuts the lineage: later steps, also after losing an executor,
+    read the files instead of repeating the work.  The files stay until the
+    checkpoint folder is cleaned.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def cut_lineage(df):
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder (eager, reliable).
 
     The frame is persisted while the checkpoint is written, so its plan runs
