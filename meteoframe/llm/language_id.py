@@ -8,7 +8,7 @@ that language from the rest, and texts are scored in batches by matrix products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from meteoframe.llm.tables import read
 from meteoframe.llm.words import mix, runs
@@ -60,12 +61,12 @@ def presence(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, np.n
 
 def with_text(docs: DataFrame, *columns: Column) -> DataFrame:
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(*columns, F.lower("text").alias("text"), letters.alias("has_letters"))
+    return docs.select(*columns, F.lower("text").alias("_lower"), letters.alias("_letters"))
 
 
 def training_sample(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Up to ``sample`` labelled texts, the same number of each language, chosen by a hash of the id."""
-    labelled = with_text(docs, F.col("lang"), F.xxhash64("doc_id", F.lit(1)).alias("place")).where("lang IS NOT NULL AND has_letters")
+    labelled = with_text(docs, F.col("lang"), F.xxhash64("doc_id", F.lit(1)).alias("place")).where("lang IS NOT NULL AND _letters")
     counts = dict(labelled.groupBy("lang").count().collect())  # one row per language
     if not counts:
         return labelled.limit(0)
@@ -80,13 +81,13 @@ def training_sample(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 def learn(docs: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -> Model:
     """Fit the classifier on labelled rows of ``docs``; only their n-grams reach the driver, 8 kB a text."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in runs(batches):
+        for rows, data, bounds in runs(batches, "_lower"):
             for part, found in presence(data, bounds):
                 bits = np.packbits(found > 0, axis=1)
                 yield pa.record_batch({"lang": rows.column("lang").slice(part.start, len(bits)),
                                        "place": rows.column("place").slice(part.start, len(bits)),
                                        "grams": pa.array([b.tobytes() for b in bits], pa.binary())})
-    rows = sorted((r.place, r.lang, bytes(r.grams)) for r in training_sample(docs, sample).select("lang", "place", "text")
+    rows = sorted((r.place, r.lang, bytes(r.grams)) for r in training_sample(docs, sample).select("lang", "place", "_lower")
                   .mapInArrow(grams, "lang string, place long, grams binary").collect())
     languages = sorted({lang for _, lang, _ in rows})
     if not rows:
@@ -106,28 +107,35 @@ def learn(docs: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) ->
     return Model(languages, (marks.T @ (whitened @ fitted[:-1])).astype(np.float32), fitted[-1])
 
 
-def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """Predict each text's language from the whole text: doc_id, lang_pred and score, from 0 to 1.
+def predict_languages(docs: DataFrame, model: Model, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Predict each text's language from the whole text: ``columns``, lang_pred and score, from 0 to 1.
 
     Null texts and texts without letters are ``und`` with score 0, as is
     everything when there was nothing to learn from.  One row per row of ``docs``.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], object)
-        for rows, data, bounds in runs(batches):
+        for rows, data, bounds in runs(batches, "_lower"):
             margins = np.full((rows.num_rows, len(names)), -np.inf)
             for part, found in presence(data, bounds):
                 size = np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
                 margins[part, :-1] = found @ model.weights / size + model.intercept
-            silent = ~rows.column("has_letters").to_numpy(zero_copy_only=False)
+            silent = ~rows.column("_letters").to_numpy(zero_copy_only=False)
             margins[silent, :-1] = -np.inf
             margins[silent, -1] = -1
             best = margins.argmax(axis=1) if model.languages else np.zeros(rows.num_rows, int)
             score = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
-            yield pa.record_batch({"doc_id": rows.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()),
-                                   "score": pa.array(score)})
-    return with_text(docs, F.col("doc_id")).mapInArrow(
-        predict, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double")
+            yield pa.record_batch([*rows.columns[:len(columns)], pa.array(names[best], pa.string()), pa.array(score)],
+                                  [*columns, "lang_pred", "score"])
+    kept = docs.select(*columns)
+    return with_text(docs, *[F.col(c) for c in columns]).mapInArrow(
+        predict, StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+
+
+def identified_documents(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose language can be told, learned from the labelled ones; a null ``lang`` is filled in."""
+    found = predict_languages(docs, learn(docs), docs.columns).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -270,6 +270,12 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
             .select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each connected group, the one with the smallest doc_id; documents without a doc_id stay."""
+    dropped = ngram_components(docs, n, percent).where("component_id <> doc_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Group the ``documents`` table by 3-word shingles at a Jaccard similarity of 0.9."""
     return ngram_components(read(spark, folder, "documents"))
