@@ -15,7 +15,7 @@ from meteoframe.session import written_table
 
 WINDOW = 1024
 # Documents, and rounds of the queues, whose running total one task sums at a time.
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 ROUNDS_PER_BUCKET = 4096
 
 

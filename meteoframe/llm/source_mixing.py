@@ -16,7 +16,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
 # Documents whose running total one task sums at a time.
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 
 
 def word_count(text: Column) -> Column:
