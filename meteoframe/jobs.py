@@ -22,7 +22,7 @@ from meteoframe.sources import lines as L
 from meteoframe.sources import tables
 from meteoframe.streaming import jobs as ST
 from meteoframe.streaming import replay as RP
-from meteoframe.streaming.sources import table_stream
+from meteoframe.streaming.sources import stored_table_stream
 
 # --- temperature reports -----------------------------------------------------
 
@@ -389,52 +389,48 @@ def store_readings_by_month(spark: SparkSession, root: str) -> DataFrame:
 # stream, keeps its checkpoint and output in a fresh folder under the shared
 # checkpoint folder, processes everything available, and returns the result.
 
-def _stream(spark: SparkSession, root: str, table: str):
-    return table_stream(spark, root, table, glob=f"{table}.parquet")
-
-
 def stream_yearly_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Running yearly extremes with stations, from a stream of readings."""
     w = new_work_dir(spark, "stream-yearly-extremes")
-    return ST.yearly_extremes(_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/checkpoint")
+    return ST.yearly_extremes(stored_table_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/checkpoint")
 
 
 def stream_monthly_warm_station_count(spark: SparkSession, root: str) -> DataFrame:
     """Running monthly count of stations above 10 degrees, from a stream."""
     w = new_work_dir(spark, "stream-warm-stations")
-    return ST.monthly_warm_station_count(_stream(spark, root, "temperature_readings"), f"{w}/out",
+    return ST.monthly_warm_station_count(stored_table_stream(spark, root, "temperature_readings"), f"{w}/out",
                                          f"{w}/checkpoint")
 
 
 def stream_regional_precipitation(spark: SparkSession, root: str) -> DataFrame:
     """Running regional monthly precipitation mean, stream joined to the static region list."""
     w = new_work_dir(spark, "stream-regional-precipitation")
-    return ST.regional_precipitation(_stream(spark, root, "precipitation_readings"),
+    return ST.regional_precipitation(stored_table_stream(spark, root, "precipitation_readings"),
                                      tables.region_stations(spark, root), f"{w}/out", f"{w}/checkpoint")
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Readings arriving more than a week late, per station and month, from a stream."""
     w = new_work_dir(spark, "stream-late-arrivals")
-    return ST.late_arrivals(_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/checkpoint")
+    return ST.late_arrivals(stored_table_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/checkpoint")
 
 
 def stream_deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     """Curated table fed by a stream, each distinct row stored once."""
     w = new_work_dir(spark, "stream-deduplicate")
-    return ST.deduplicate(_stream(spark, root, "temperature_readings"), f"{w}/curated", f"{w}/checkpoint")
+    return ST.deduplicate(stored_table_stream(spark, root, "temperature_readings"), f"{w}/curated", f"{w}/checkpoint")
 
 
 def stream_latest_readings(spark: SparkSession, root: str) -> DataFrame:
     """Curated table of the latest version of each reading, merged batch by batch."""
     w = new_work_dir(spark, "stream-latest")
-    return ST.latest_readings(_stream(spark, root, "temperature_readings"), f"{w}/curated", f"{w}/checkpoint")
+    return ST.latest_readings(stored_table_stream(spark, root, "temperature_readings"), f"{w}/curated", f"{w}/checkpoint")
 
 
 def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
     """Continuous loading of delivered temperature lines with quarantine."""
     w = new_work_dir(spark, "stream-load-lines")
-    return ST.load_temperature_lines(_stream(spark, root, "reading_lines"), f"{w}/readings", f"{w}/quarantine",
+    return ST.load_temperature_lines(stored_table_stream(spark, root, "reading_lines"), f"{w}/readings", f"{w}/quarantine",
                                      f"{w}/checkpoint")
 
 

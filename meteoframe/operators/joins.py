@@ -1,25 +1,14 @@
-"""Joins against small tables whose size is checked before broadcasting."""
+"""Joins against lists of ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows above which a side is never broadcast; the join then shuffles instead.
-DEFAULT_BROADCAST_ROWS = 500_000
 
+def semi_join_ids(df: DataFrame, ids: DataFrame, key: str = "station_id") -> DataFrame:
+    """Keep rows whose key equals some id; repeated ids never duplicate rows.
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``max_rows`` keep a shuffle join.
-
-    The side is cached first so the count and the join read it once.
+    Spark chooses the join by the sizes it finds: a broadcast of a short list,
+    a shuffle with split partitions beyond that.
     """
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def semi_join_ids(df: DataFrame, ids: DataFrame, key: str = "station_id",
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Keep rows whose key equals some id; repeated ids never duplicate rows."""
-    distinct_ids = ids.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.join(checked_broadcast(distinct_ids, max_rows), key, "left_semi")
+    return df.join(ids.select(key), key, "left_semi")

@@ -34,7 +34,6 @@ from meteoframe.functions.calendar import obs_hour
 from meteoframe.functions.geo import haversine_km
 from meteoframe.functions.kernels import clock_hours, gaussian, season_days_from_offset, validate_bandwidths
 from meteoframe.functions.sampling import in_sample
-from meteoframe.operators.joins import checked_broadcast
 from meteoframe.session import cut_lineage
 
 DEFAULT_HOURS = (24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
@@ -66,7 +65,7 @@ def history_cube(t: DataFrame, stations: DataFrame) -> DataFrame:
     h = (t.where(F.col("temperature").isNotNull() & F.col("obs_time").isNotNull())
          .select("station_id", "obs_date", obs_hour().alias("o"), "temperature")
          .where(F.col("o").isNotNull())
-         .join(checked_broadcast(ids), "station_id", "left_semi"))
+         .join(ids, "station_id", "left_semi"))
     return cut_lineage(h.groupBy("station_id", "obs_date", "o")
                        .agg(F.sum("temperature").alias("v"), F.count(F.lit(1)).cast("double").alias("n")))
 
@@ -98,7 +97,7 @@ def kernel_forecast(t: DataFrame, stations: DataFrame, targets: DataFrame, hours
     cube = history_cube(t, stations)
     kh = F.broadcast(_hour_kernel(spark, hours, h_time))
 
-    pairs = checked_broadcast(targets.select("season_date", "cutoff_date").distinct())
+    pairs = targets.select("season_date", "cutoff_date").distinct()
     first_cut = F.broadcast(targets.agg(F.min("cutoff_date").alias("w0")))
 
     def season_kernel(season_col, obs_col) -> F.Column:
@@ -152,8 +151,8 @@ def kernel_forecast(t: DataFrame, stations: DataFrame, targets: DataFrame, hours
               .agg(F.sum("sv").alias("sv"), F.sum("sn").alias("sn")))
 
     # Place kernel, applied per (target, hour, station) on the reduced tables.
-    coords = checked_broadcast(stations.select("station_id", F.col("latitude").alias("s_lat"),
-                                               F.col("longitude").alias("s_lon")))
+    coords = stations.select("station_id", F.col("latitude").alias("s_lat"),
+                                               F.col("longitude").alias("s_lon"))
     grid = targets.select(*keys, "latitude", "longitude", *pk).crossJoin(
         F.broadcast(kh.select("h").distinct()))
     per_station = (grid.join(prod, ["h", *pk]).join(station, ["station_id", *pk]).join(coords, "station_id")

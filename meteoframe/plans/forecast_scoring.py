@@ -31,7 +31,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from meteoframe.functions.calendar import obs_hour
 from meteoframe.functions.geo import haversine_km
 from meteoframe.functions.kernels import clock_hours, gaussian, season_days_from_offset, validate_bandwidths
-from meteoframe.operators.joins import checked_broadcast
 from meteoframe.plans.forecast import EPOCH, history_cube
 
 DISTANCE_GRID = (50.0, 100.0, 200.0, 400.0, 100000.0)
@@ -86,8 +85,8 @@ def holdout_predictions(t: DataFrame, stations: DataFrame, distance_grid, date_g
     validate_bandwidths(*distance_grid, *date_grid, *time_grid)
     spark = t.sparkSession
     cutoff = dt.date(validation_year, 1, 1)
-    ids = checked_broadcast(stations.select("station_id").distinct())
-    coords = checked_broadcast(stations.select("station_id", "latitude", "longitude"))
+    ids = stations.select("station_id").distinct()
+    coords = stations.select("station_id", "latitude", "longitude")
 
     cube = history_cube(t.where(F.col("obs_date") < F.lit(cutoff)), stations)
     res = (cube.groupBy("station_id", "o", _residue(F.col("obs_date")).alias("r"))
@@ -117,8 +116,8 @@ def holdout_predictions(t: DataFrame, stations: DataFrame, distance_grid, date_g
 
     # The convolved table is streamed; the targets (at most stations x 365 x 24)
     # and the per-station tables are the broadcast sides, after size checks.
-    located = checked_broadcast(targets.join(tcoords, "vs"))
-    pairs = (q.join(located, ["rho", "h"]).join(checked_broadcast(station_tot), "station_id")
+    located = targets.join(tcoords, "vs")
+    pairs = (q.join(located, ["rho", "h"]).join(station_tot, "station_id")
              .join(hcoords, "station_id")
              .withColumn("km", haversine_km(F.col("v_lat"), F.col("v_lon"), F.col("s_lat"), F.col("s_lon"))))
     # One row per (target, distance bandwidth): a handful of sums, not a wide aggregate.

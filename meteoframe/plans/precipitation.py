@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.calendar import in_years
-from meteoframe.operators.joins import checked_broadcast, semi_join_ids
+from meteoframe.operators.joins import semi_join_ids
 from meteoframe.operators.runs import day_runs
 from meteoframe.operators.summaries import daily_totals, mean_of_group_means
 
@@ -50,7 +50,7 @@ def regional_precipitation_by_month(p: DataFrame, region: DataFrame, years=PRECI
     """
     listed = (region.where(F.col("station_id").isNotNull())
               .groupBy("station_id").agg(F.count(F.lit(1)).alias("k")))
-    joined = in_years(_valid(p), *years).join(checked_broadcast(listed), "station_id")
+    joined = in_years(_valid(p), *years).join(listed, "station_id")
     totals = (joined.groupBy(F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "station_id")
               .agg(F.sum(F.col("precipitation") * F.col("k")).alias("total")))
     return (totals.groupBy("year", "month").agg(F.avg("total").alias("avg_precipitation"))
@@ -64,7 +64,7 @@ def readings_in_region(p: DataFrame, region: DataFrame) -> DataFrame:
 def wet_day_counts(p: DataFrame, threshold: float = 1.0) -> DataFrame:
     d = daily_totals(p)
     return (d.groupBy("station_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
-            .agg(F.count_if(F.col("total") >= threshold).alias("wet_days"),
+            .agg(F.count_if(F.round("total", 6) >= threshold).alias("wet_days"),
                  F.count(F.lit(1)).alias("observed_days")))
 
 
@@ -149,7 +149,7 @@ FROM precipitation_readings WHERE precipitation IS NOT NULL GROUP BY 1, 2, 3
 
 WET_DAY_COUNTS_SQL = f"""
 SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
-       CAST(count_if(total >= 1.0) AS BIGINT) AS wet_days, CAST(count(*) AS BIGINT) AS observed_days
+       CAST(count_if(round(total, 6) >= 1.0) AS BIGINT) AS wet_days, CAST(count(*) AS BIGINT) AS observed_days
 FROM ({_P_DAILY_SQL}) GROUP BY 1, 2, 3
 """
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from meteoframe.functions.calendar import observation_moment
 from meteoframe.functions.sampling import in_sample
 from meteoframe.operators.dedup import distinct_rows, latest_per_key
-from meteoframe.operators.joins import checked_broadcast
 from meteoframe.operators.runs import day_runs
 from meteoframe.operators.summaries import daily_extremes
 
@@ -25,7 +24,7 @@ def outlier_readings(t: DataFrame, sigmas: float = 4.0, min_rows: int = 30) -> D
              .agg(F.avg("temperature").alias("group_mean"), F.stddev_pop("temperature").alias("group_sd"),
                   F.count(F.lit(1)).alias("n"))
              .where((F.col("n") >= min_rows) & (F.col("group_sd") > 0)).drop("n"))
-    j = v.join(checked_broadcast(stats), ["station_id", "cal_month"])
+    j = v.join(stats, ["station_id", "cal_month"])
     z = (F.col("temperature") - F.col("group_mean")) / F.col("group_sd")
     return (j.where(F.abs(F.col("temperature") - F.col("group_mean")) > sigmas * F.col("group_sd"))
             .select("station_id", "obs_date", "obs_time", "temperature", "group_mean", "group_sd", z.alias("z")))
@@ -51,10 +50,10 @@ def temperature_jumps(t: DataFrame, max_gap_minutes: int = 60, min_jump: float =
     joined = m.join(last_of_day, ["station_id", "obs_date"], "left")
     prev_value = F.coalesce(F.col("prev_value"), F.col("p_value"))
     prev_ts = F.coalesce(F.col("prev_ts"), F.col("p_ts"))
-    gap = ((F.unix_timestamp("ts") - F.unix_timestamp(prev_ts)) / 60).cast("long")
+    seconds = F.unix_timestamp("ts") - F.unix_timestamp(prev_ts)
     out = joined.select("station_id", "obs_date", "obs_time", prev_value.alias("prev_value"), "value",
-                        (F.col("value") - prev_value).alias("jump"), gap.alias("gap_minutes"))
-    return out.where((F.col("gap_minutes") <= max_gap_minutes) & (F.abs(F.col("jump")) > min_jump))
+                        (F.col("value") - prev_value).alias("jump"), (seconds / 60).cast("long").alias("gap_minutes"), seconds.alias("seconds"))
+    return out.where((F.col("seconds") <= 60 * max_gap_minutes) & (F.abs(F.col("jump")) > min_jump)).drop("seconds")
 
 
 def heat_wave_spells(t: DataFrame, threshold: float = 25.0, min_days: int = 5) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from meteoframe.functions.geo import haversine_km
 from meteoframe.functions.kernels import gaussian
 from meteoframe.functions.predicates import in_band
-from meteoframe.operators.joins import checked_broadcast
 from meteoframe.operators.neighbours import k_nearest
 from meteoframe.plans.temperature import yearly_station_temperature
 
@@ -68,7 +67,7 @@ def station_target_distances(stations: DataFrame, targets: DataFrame, wide_km: f
     s = stations.select("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
     tg = targets.select("target_id", F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"))
     d = haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("t_lat"), F.col("t_lon"))
-    return (s.crossJoin(checked_broadcast(tg)).withColumn("distance_km", d)
+    return (s.crossJoin(tg).withColumn("distance_km", d)
             .select("station_id", "target_id", "distance_km",
                     gaussian(F.col("distance_km"), wide_km).alias("weight_wide"),
                     gaussian(F.col("distance_km"), narrow_km).alias("weight_narrow")))
@@ -80,7 +79,7 @@ def nearest_stations(stations: DataFrame, k: int = 3) -> DataFrame:
 
 def readings_with_coordinates(t: DataFrame, stations: DataFrame) -> DataFrame:
     coords = stations.select("station_id", "latitude", "longitude")
-    return (t.join(checked_broadcast(coords), "station_id")
+    return (t.join(coords, "station_id")
             .select("station_id", "obs_date", "obs_time", "temperature", "latitude", "longitude"))
 
 
@@ -97,7 +96,7 @@ def orphan_readings(t: DataFrame, p: DataFrame, stations: DataFrame) -> DataFram
                 .withColumn("source", F.lit(source)))
     both = per_station(t, "temperature").unionByName(per_station(p, "precipitation"))
     ids = stations.select("station_id")
-    return (both.join(checked_broadcast(ids), "station_id", "left_anti")
+    return (both.join(ids, "station_id", "left_anti")
             .select("source", "station_id", "n_readings", "first_date", "last_date"))
 
 
@@ -106,7 +105,7 @@ def station_activity_mismatch(t: DataFrame, stations: DataFrame) -> DataFrame:
     daily = t.groupBy("station_id", "obs_date").agg(F.count(F.lit(1)).alias("n"))
     period = stations.select("station_id", F.to_date("readings_from").alias("start"),
                              F.to_date("readings_to").alias("end"))
-    j = daily.join(checked_broadcast(period), "station_id")
+    j = daily.join(period, "station_id")
     return (j.groupBy("station_id")
             .agg(F.sum(F.when(F.col("obs_date") < F.col("start"), F.col("n")).otherwise(0)).alias("n_before"),
                  F.sum(F.when(F.col("end").isNotNull() & (F.col("obs_date") > F.col("end")), F.col("n"))

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 READING_KINDS = ("temperature-readings", "precipitation-readings")
 KINDS = READING_KINDS + ("stations", "region-stations")
-ID_RE = r"^[0-9]+$"
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_RE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+ID_RE = r"^[0-9]+\z"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_RE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 LINE_KEY = ("file_name", "line_no")
 
 

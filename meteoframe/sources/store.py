@@ -27,6 +27,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; fails when nothing is there."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def _published_batches(spark: SparkSession, table: str) -> bool:
     fs, p, _ = _fs(spark, table)
     if not fs.exists(p):
@@ -122,13 +130,13 @@ def read_latest_snapshot(spark: SparkSession, table: str, schema=None) -> DataFr
 def write_partitioned_by_month(df: DataFrame, path: str, date_col: str = "obs_date") -> None:
     """Write ``df`` partitioned by year and month, replacing only the partitions it contains.
 
-    Rows are range-partitioned on (year, month) first, so each task writes a
-    contiguous block of months - few files per partition, and a large month
-    is split over several tasks instead of landing on one.
+    Rows are range-partitioned by date and station first, so each task writes
+    a contiguous stretch of dates - few files per partition - and a large
+    month, also a large day, is split over several tasks.
     """
     spark = df.sparkSession
     out = df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (out.repartitionByRange(n, "year", "month")
+    (out.repartitionByRange(n, date_col, "station_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
