@@ -107,16 +107,19 @@ def learn(docs: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) ->
     return Model(languages, (marks.T @ (whitened @ fitted[:-1])).astype(np.float32), fitted[-1])
 
 
-def predict_languages(docs: DataFrame, model: Model, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Predict each text's language from the whole text: ``columns``, lang_pred and score, from 0 to 1.
+def predict_languages(docs: DataFrame, model: Model, columns: Sequence[str] = ("doc_id",),
+                      names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Predict each text's language from the whole text: ``columns``, then lang_pred and score, from 0 to 1.
+
+    ``names`` renames the two new columns where ``columns`` has them already.
 
     Null texts and texts without letters are ``und`` with score 0, as is
     everything when there was nothing to learn from.  One row per row of ``docs``.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNDETERMINED], object)
+        languages = np.array([*model.languages, UNDETERMINED], object)
         for rows, data, bounds in runs(batches, "_lower"):
-            margins = np.full((rows.num_rows, len(names)), -np.inf)
+            margins = np.full((rows.num_rows, len(languages)), -np.inf)
             for part, found in presence(data, bounds):
                 size = np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
                 margins[part, :-1] = found @ model.weights / size + model.intercept
@@ -125,17 +128,17 @@ def predict_languages(docs: DataFrame, model: Model, columns: Sequence[str] = ("
             margins[silent, -1] = -1
             best = margins.argmax(axis=1) if model.languages else np.zeros(rows.num_rows, int)
             score = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
-            yield pa.record_batch([*rows.columns[:len(columns)], pa.array(names[best], pa.string()), pa.array(score)],
-                                  [*columns, "lang_pred", "score"])
+            yield pa.record_batch([*rows.columns[:len(columns)], pa.array(languages[best], pa.string()), pa.array(score)],
+                                  [*columns, *names])
     kept = docs.select(*columns)
     return with_text(docs, *[F.col(c) for c in columns]).mapInArrow(
-        predict, StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+        predict, StructType([*kept.schema.fields, StructField(names[0], StringType()), StructField(names[1], DoubleType())]))
 
 
 def identified_documents(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose language can be told, learned from the labelled ones; a null ``lang`` is filled in."""
-    found = predict_languages(docs, learn(docs), docs.columns).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = predict_languages(docs, learn(docs), docs.columns, ("_language", "_score")).where(F.col("_language") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
