@@ -162,6 +162,17 @@ def test_scores_follow_word_counts(docs, empty):
     assert lm_scoring.score_documents(empty).count() == 0
 
 
+def test_text_is_likelier_with_a_model_for_its_language(spark):
+    # Made-up languages that share no word; one row in eight has no label.
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(50)}" for _ in range(60)), None if i % 8 == 0 else "ab"[i % 2])
+            for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labelled, plain = ({r.doc_id: r.score for r in lm_scoring.score_documents(docs, language=name).where("held_out").collect()}
+                       for name in ("lang", None))
+    assert labelled and all(labelled[i] > plain[i] + 5 for i in plain)
+
+
 def test_word_score_sums_all_segmentations():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.VOCABULARY), "rb") as f:
         pieces = lm_scoring.Pieces(f.read(), {i: i % 97 for i in range(5000)})
