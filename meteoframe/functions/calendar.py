@@ -36,11 +36,24 @@ def with_calendar(df: DataFrame, date_col: str = "obs_date") -> DataFrame:
     return out
 
 
+def _moment_text(date_col: str, time_col: str) -> Column:
+    return F.concat(F.date_format(F.col(date_col), "yyyy-MM-dd"), F.lit(" "),
+                    F.coalesce(F.col(time_col), F.lit("00:00:00")))
+
+
 def observation_moment(date_col: str = "obs_date", time_col: str = "obs_time") -> Column:
     """Timestamp of the observation; a missing time counts as midnight."""
-    text = F.concat(F.date_format(F.col(date_col), "yyyy-MM-dd"), F.lit(" "),
-                    F.coalesce(F.col(time_col), F.lit("00:00:00")))
-    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss")
+    return F.to_timestamp(_moment_text(date_col, time_col), "yyyy-MM-dd HH:mm:ss")
+
+
+def wall_clock_moment(date_col: str = "obs_date", time_col: str = "obs_time") -> Column:
+    """The observation's moment as a wall-clock value, which no session time zone shifts."""
+    return F.to_timestamp_ntz(_moment_text(date_col, time_col), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one wall-clock value to the other, also across a change to summer time."""
+    return F.timestamp_diff("SECOND", start.cast("timestamp_ntz"), end.cast("timestamp_ntz"))
 
 
 def days_in_year(year_col: Column) -> Column:

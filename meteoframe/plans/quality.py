@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoframe.functions.calendar import observation_moment
+from meteoframe.functions.calendar import seconds_between, wall_clock_moment
 from meteoframe.functions.sampling import in_sample
 from meteoframe.operators.dedup import distinct_rows, latest_per_key
 from meteoframe.operators.runs import day_runs
@@ -40,7 +40,7 @@ def temperature_jumps(t: DataFrame, max_gap_minutes: int = 60, min_jump: float =
     """
     moments = (t.where(F.col("temperature").isNotNull() & F.col("obs_time").isNotNull())
                .groupBy("station_id", "obs_date", "obs_time").agg(F.avg("temperature").alias("value"))
-               .withColumn("ts", observation_moment()))
+               .withColumn("ts", wall_clock_moment()))
     w = Window.partitionBy("station_id", "obs_date").orderBy("obs_time")
     day = Window.partitionBy("station_id", "obs_date")
     m = moments.withColumns({"prev_value": F.lag("value").over(w), "prev_ts": F.lag("ts").over(w),
@@ -50,7 +50,7 @@ def temperature_jumps(t: DataFrame, max_gap_minutes: int = 60, min_jump: float =
     joined = m.join(last_of_day, ["station_id", "obs_date"], "left")
     prev_value = F.coalesce(F.col("prev_value"), F.col("p_value"))
     prev_ts = F.coalesce(F.col("prev_ts"), F.col("p_ts"))
-    seconds = F.unix_timestamp("ts") - F.unix_timestamp(prev_ts)
+    seconds = seconds_between(prev_ts, F.col("ts"))
     out = joined.select("station_id", "obs_date", "obs_time", prev_value.alias("prev_value"), "value",
                         (F.col("value") - prev_value).alias("jump"), (seconds / 60).cast("long").alias("gap_minutes"), seconds.alias("seconds"))
     return out.where((F.col("seconds") <= 60 * max_gap_minutes) & (F.abs(F.col("jump")) > min_jump)).drop("seconds")

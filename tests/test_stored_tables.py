@@ -69,6 +69,20 @@ def test_gap_limit_counts_seconds(spark):
     assert [r.obs_time for r in temperature_jumps(t).collect()] == ["08:00:30"]
 
 
+def test_time_differences_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    # Clocks in Stockholm went from 02:00 to 03:00 that night; the readings are 90 minutes apart on the wall clock.
+    day = dt.date(2024, 3, 31)
+    t = spark.createDataFrame([("1", day, "01:30:00", 0.0), ("1", day, "03:00:00", 30.0)],
+                              "station_id string, obs_date date, obs_time string, temperature double")
+    expected = rows_of(jobs.stream_late_arrivals(spark, sf0001))
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Stockholm")
+    try:
+        assert temperature_jumps(t).count() == 0
+        assert_same_rows(rows_of(jobs.stream_late_arrivals(spark, sf0001)), expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_totals_that_add_up_to_the_limit_are_wet(spark):
     rows = [("1", dt.date(2000, 1, 1), "06:00:00", x, "G", None) for x in [0.1] * 10]
     assert wet_day_counts(spark.createDataFrame(rows, schemas.PRECIPITATION_READINGS)).first().wet_days == 1
