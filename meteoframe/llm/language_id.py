@@ -136,8 +136,14 @@ def predict_languages(docs: DataFrame, model: Model, columns: Sequence[str] = ("
 
 
 def identified_documents(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose language can be told, learned from the labelled ones; a null ``lang`` is filled in."""
-    found = predict_languages(docs, learn(docs), docs.columns, ("_language", "_score")).where(F.col("_language") != UNDETERMINED)
+    """Rows of ``docs`` whose language can be told, learned from the labelled ones; a null ``lang`` is filled in.
+
+    Without any labelled text there is no language to tell, so all texts with letters stay, and ``lang`` stays as it is.
+    """
+    model = learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model, docs.columns, ("_language", "_score")).where(F.col("_language") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 

@@ -206,6 +206,12 @@ def test_language_of_held_out_texts(spark, empty):
     assert language_id.predict_languages(docs, language_id.learn(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_unlabelled_texts_stay(spark):
+    rows = [(1, "first text", None), (2, "zweiter", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, language_id.identified_documents(docs).collect())) == rows[:2]
+
+
 def test_repeated_lines_keep_one_occurrence(spark, empty):
     line = "the committee published seventeen recommendations concerning regional transport yesterday afternoon"
     rows = [(1, f"heading\n{line}\nsomething entirely different stands written underneath everything", None, "s", 0, None),
