@@ -222,6 +222,19 @@ def test_repeated_lines_keep_one_occurrence(spark, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def kept_ids(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.doc_id for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_lines_with_a_changed_long_word_meet(spark):
+    rng = random.Random(4)
+    lines = [["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(6, 10))) for _ in range(15)] for _ in range(100)]
+    changed = [[*line[:7], "replaced", *line[8:]] for line in lines]
+    kept = kept_ids(spark, [" ".join(line) for line in lines + changed])
+    assert kept[:100] == list(range(100)) and len(kept) <= 102
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some of which imitate the marks of the template.
     rows = [(1, 0, "user", "a<|end|>b"), (1, 1, "assistant", r"x<\|role|>y"), (1, 2, None, None), (1, 3, "assistant", "<|text|>"),
