@@ -235,6 +235,16 @@ def test_lines_with_a_changed_long_word_meet(spark):
     assert kept[:100] == list(range(100)) and len(kept) <= 102
 
 
+def test_chains_of_similar_lines_are_one_group(spark):
+    # Neighbours in a chain differ in 8% of their characters, its ends in 16%.
+    rng = random.Random(6)
+    chains = []
+    for _ in range(12):
+        line = " ".join("".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(8))
+        chains += [f"{line} {'1 ' * (8 * i)}{'2 ' * (16 - 8 * i)}." for i in range(3)]
+    assert kept_ids(spark, chains) == list(range(0, 36, 3))
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some of which imitate the marks of the template.
     rows = [(1, 0, "user", "a<|end|>b"), (1, 1, "assistant", r"x<\|role|>y"), (1, 2, None, None), (1, 3, "assistant", "<|text|>"),
