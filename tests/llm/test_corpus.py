@@ -218,7 +218,7 @@ def test_repeated_lines_keep_one_occurrence(spark, empty):
             (2, f"heading\n  {line.upper()}  \nanother original sentence follows right after the repetition", None, "s", 0, None),
             (3, line.replace("the ", "that "), None, "s", 0, None), (4, None, None, None, None, None), (5, "", None, None, None, None)]
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert kept == {1: rows[0][1], 2: "heading\nanother original sentence follows right after the repetition", 4: None, 5: ""}
+    assert kept == {1: rows[0][1], 2: "another original sentence follows right after the repetition", 4: None, 5: ""}
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
@@ -245,6 +245,15 @@ def test_chains_of_similar_lines_are_one_group(spark):
     assert kept_ids(spark, chains) == list(range(0, 36, 3))
 
 
+def test_short_and_unspaced_lines_repeat(spark):
+    sentence = "今天早上委员会发表了关于地区交通的十七条建议并邀请居民参加下周的讨论"
+    texts = ["All rights reserved.", "all rights reserved. ", "one\ttwo\tthree", "one\ttwo\tthree", sentence, sentence.replace("早", "晚"),
+             "No. 1", "No. 2", "\t\n\t\nlast"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert kept == {i: texts[i] for i in (0, 2, 4, 6, 7, 8)}
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some of which imitate the marks of the template.
     rows = [(1, 0, "user", "a<|end|>b"), (1, 1, "assistant", r"x<\|role|>y"), (1, 2, None, None), (1, 3, "assistant", "<|text|>"),
