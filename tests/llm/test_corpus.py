@@ -254,6 +254,12 @@ def test_short_and_unspaced_lines_repeat(spark):
     assert kept == {i: texts[i] for i in (0, 2, 4, 6, 7, 8)}
 
 
+def test_very_long_lines_with_an_inserted_word_meet(spark):
+    rng = random.Random(7)
+    line = " ".join(str(rng.randrange(5000)) for _ in range(17_000))
+    assert kept_ids(spark, [line, f"new {line}"]) == [0]
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some of which imitate the marks of the template.
     rows = [(1, 0, "user", "a<|end|>b"), (1, 1, "assistant", r"x<\|role|>y"), (1, 2, None, None), (1, 3, "assistant", "<|text|>"),
