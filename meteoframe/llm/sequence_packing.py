@@ -16,18 +16,17 @@ from meteoframe.session import written_table
 WINDOW = 1024
 # Documents, and rounds of the queues, whose running total one task sums at a time.
 ROWS_PER_BUCKET = 5_000
-ROUNDS_PER_BUCKET = 4096
+ROUNDS_PER_BUCKET = 256
 
 
 def queue_rounds(tokens: DataFrame, window: int = WINDOW, shares: Mapping[str, float] | None = None,
                  seed: int = 0) -> DataFrame:
-    """The round in which deficit round-robin serves each document.
+    """The pieces of documents that each round of deficit round-robin sends: row_id, source, sent, start, length, round.
 
     Each round adds a source's quantum, its share of ``window``, to its
-    deficit; the source sends whole documents while the deficit covers them and
-    carries the rest.  So a document goes out in the first round whose
-    quanta add up to its queue's tokens up to and including it, which needs a
-    running total per source and no sequential pass.
+    deficit; the source sends as many whole tokens as that covers and carries the rest, so a round fills
+    one window.  A token goes out in the first round whose quanta add up to its queue's tokens up to and including it,
+    which needs a running total per source and no sequential pass.
     """
     sources = tokens.groupBy("source").agg(F.sum("n_tokens").alias("size"), F.count(F.lit(1)).alias("n_rows"))
     if shares is None:
@@ -43,8 +42,17 @@ def queue_rounds(tokens: DataFrame, window: int = WINDOW, shares: Mapping[str, f
               .join(quanta, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("part", F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5)
                                           * F.ceil(F.col("n_rows") / ROWS_PER_BUCKET))))
+    # A source with less than a token per round sends single tokens, in some rounds only.
+    step = F.greatest("quantum", F.lit(1.0))
+    before = F.col("sent") - F.col("n_tokens")
+    turns = F.sequence(F.floor(before / step), F.ceil(F.col("sent") / step) + 1)
+    first = F.greatest(before, F.floor((F.col("turn") - 1) * step))
+    last = F.least("sent", F.floor(F.col("turn") * step))
     return (running_totals(queued, ["source"], "part", ["place", "row_id"], "n_tokens", "sent")
-            .select("row_id", "source", "n_tokens", "sent", F.ceil(F.col("sent") / F.col("quantum")).alias("round")))
+            .withColumn("turn", F.explode(turns))
+            .select("row_id", "source", last.alias("sent"), (first - before).alias("start"), (last - first).alias("length"),
+                    F.ceil(F.col("turn") * (step / F.col("quantum"))).alias("round"))
+            .where("length > 0"))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW,
@@ -53,7 +61,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
 
     ``shares`` gives each source's target share (default: its share of all
     tokens; sources it doesn't name get the smallest given one).  Documents
-    follow each other in the order the queues send them and are cut at window
+    are cut into the pieces that the queues send in each round, and at window
     ends, so only the last window is short.  Deficits carry over windows and
     partitions, because the order is one for the whole table.
 
@@ -67,8 +75,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     tokens = written_table(tokenized(docs, encoder), "packing-tokens")
     rounds = queue_rounds(tokens, window, shares, seed).withColumn("part", F.floor(F.col("round") / ROUNDS_PER_BUCKET))
     order = ["round", "source", "sent", "row_id"]
-    begins = (running_totals(rounds, [], "part", order, "n_tokens", "end")
-              .select("row_id", (F.col("end") - F.col("n_tokens")).alias("begin")))
+    sent = (running_totals(rounds, [], "part", order, "length", "end").groupBy("row_id")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "length", (F.col("end") - F.col("length")).alias("begin")))).alias("sent")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = encoder().dtype
@@ -76,27 +84,28 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
             for part in slices(batch):
                 yield _pieces(part, dtype, window)
     kinds = dict(docs.dtypes)
-    return tokens.select("row_id", "doc_id", "source", "ids").join(begins, "row_id").mapInArrow(
+    return tokens.select("row_id", "doc_id", "source", "ids").join(sent, "row_id").mapInArrow(
         cut, f"doc_id {kinds['doc_id']}, source {kinds['source']}, start long, length long, doc_tokens long, "
              "sequence_id long, offset long, ids binary")
 
 
 def _pieces(rows: pa.RecordBatch, dtype: np.dtype, window: int) -> pa.RecordBatch:
-    """Cut documents where a window ends; ``begin`` is a document's place in the stream of all tokens."""
+    """Cut documents where a window ends; ``sent`` has the start, length and place in the stream of all tokens of each part."""
     row, start, length, total, sequence, offset, ids = [], [], [], [], [], [], []
-    for i, (begin, packed) in enumerate(zip(rows.column("begin").to_pylist(), rows.column("ids").to_pylist())):
+    for i, (sent, packed) in enumerate(zip(rows.column("sent").to_pylist(), rows.column("ids").to_pylist())):
         wide = np.frombuffer(packed, dtype).astype("<u4")
-        at = 0
-        while at < len(wide):
-            n = min(window - (begin + at) % window, len(wide) - at)
-            row.append(i)
-            start.append(at)
-            length.append(n)
-            total.append(len(wide))
-            sequence.append((begin + at) // window)
-            offset.append((begin + at) % window)
-            ids.append(wide[at:at + n].tobytes())
-            at += n
+        for part in sent:
+            at, place, end = part["start"], part["begin"], part["start"] + part["length"]
+            while at < end:
+                n = min(window - place % window, end - at)
+                row.append(i)
+                start.append(at)
+                length.append(n)
+                total.append(len(wide))
+                sequence.append(place // window)
+                offset.append(place % window)
+                ids.append(wide[at:at + n].tobytes())
+                at, place = at + n, place + n
     picked = pa.array(row, pa.int64())
     return pa.record_batch({
         "doc_id": rows.column("doc_id").take(picked), "source": rows.column("source").take(picked),

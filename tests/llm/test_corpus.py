@@ -82,6 +82,15 @@ def test_packed_pieces_restore_every_document(docs, empty):
     assert sequence_packing.pack_documents(empty).count() == 0
 
 
+def test_every_window_holds_each_sources_share(spark):
+    rows = [(i, "some words " * (20 + i % 50), "aaaaabbbcc"[i % 10]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = sequence_packing.pack_documents(docs, window=100).toPandas()
+    share = pieces.groupby("source").length.sum() / pieces.length.sum()
+    held = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)[:-1]
+    assert len(held) > 50 and ((held - 100 * share).abs() <= 4).all(axis=None)
+
+
 def test_binary_sequences_restore_every_document(docs, empty):
     parts = {}
     for s in binary_sequences.pack_binary(docs, length=64).collect():
