@@ -104,7 +104,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int, per_block: int = QUERI
             wanted = np.stack(asked["embedding"].to_numpy()).astype(np.float64)
             found = graph.search(_unit(vectors), layers, _unit(wanted))
             for query_id, query, near in zip(asked["vec_id"].tolist(), wanted, found):
-                near = near[near >= 0][:4 * k + 4]  # single precision may order close ones otherwise
+                near = near[near >= 0]  # all, as single precision may order close ones otherwise
                 score = np.repeat(_cosines(query, vectors[near]), counts[near])
                 vec_id = np.concatenate([ids[first[i]:first[i] + counts[i]] for i in near])
                 score, vec_id = score[vec_id != query_id], vec_id[vec_id != query_id]

@@ -305,3 +305,10 @@ def test_nearest_vectors_against_all_pairs(spark):
             assert found == best
     assert hits / total >= 0.9
     assert not {r.query_id for r in got} & {5000}
+
+
+def test_smallest_ids_of_scaled_vectors_are_nearest(spark):
+    vector = np.random.default_rng(4).normal(size=8)
+    table = spark.createDataFrame([(i, (vector * 2.0 ** i).tolist()) for i in range(60)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(vector_search.build_index(table, 5), table.where("vec_id = 30"), 5).collect()
+    assert [r.vec_id for r in sorted(got, key=lambda r: r.rank)] == [0, 1, 2, 3, 4]
