@@ -125,6 +125,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     different stretch, one of each kind is cut into steps, and steps that share their bytes into single strings.
     """
     found = written_table(_all_stretches(docs, length), "text-stretches")
+    # Most anchors occur once, and only their buckets travel to find that out.
+    again = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("bucket")
+    found = written_table(found.join(again, "bucket", "left_semi"), "shared-stretches")
     kinds = written_table(
         found.groupBy("bucket", "whole").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last", "anchor")).alias("one")),
         "stretch-kinds")
