@@ -118,32 +118,35 @@ def _steps(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
         cut, "doc long, start long, low long, high long, common long, before long, after long")
 
 
+def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that occur more than once, stored so that a join with them can split a frequent key over tasks."""
+    return written_table(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("times")).where("times > 1").select(*keys), "repeated-keys")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of the texts of ``docs`` (doc, text) in which every string of ``length`` bytes occurs elsewhere too: doc, start, end.
 
     Stretches that repeat as a whole are settled by counting them.  Where others share an anchor with a
     different stretch, one of each kind is cut into steps, and steps that share their bytes into single strings.
     """
-    found = written_table(_all_stretches(docs, length), "text-stretches")
-    # Most anchors occur once, and only their buckets travel to find that out.
-    again = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("bucket")
-    found = written_table(found.join(again, "bucket", "left_semi"), "shared-stretches")
+    found = _all_stretches(docs, length)
+    # Most anchors occur once, and only their buckets travel to find that out.  Going through the texts
+    # twice takes less room than storing all stretches.
+    found = written_table(found.join(_repeated(found, "bucket"), "bucket", "left_semi"), "shared-stretches")
     kinds = written_table(
         found.groupBy("bucket", "whole").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last", "anchor")).alias("one")),
         "stretch-kinds")
-    shared = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("bucket")
-    steps = written_table(_steps(docs, kinds.join(shared, "bucket", "left_semi").select("one.*"), length), "text-steps")
-    meeting = steps.groupBy("common").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("common")
+    unclear = kinds.join(_repeated(kinds, "bucket"), "bucket", "left_semi").select("one.*")
+    steps = written_table(_steps(docs, unclear, length), "text-steps")
     # The bytes around the common ones that belong to string j, with j above them.
     own = " ".join(f"WHEN {j} THEN (before & {256 ** (STEP - 1 - j) - 1}L) | shiftleft(after & {256 ** j - 1}L, {8 * (STEP - 1 - j)})"
                    for j in range(STEP))
-    strings = (steps.join(meeting, "common", "left_semi").withColumn("j", F.explode(F.sequence("low", "high")))
+    strings = (steps.join(_repeated(steps, "common"), "common", "left_semi").withColumn("j", F.explode(F.sequence("low", "high")))
                .select("doc", (F.col("start") + F.col("j")).alias("start"), "common",
                        F.expr(f"shiftleft(j, {8 * (STEP - 1)}) | CASE j {own} END").alias("around")))
-    again = strings.groupBy("common", "around").agg(F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     return (found.join(kinds.where("times > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi")
             .select("doc", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-            .unionByName(strings.join(again, ["common", "around"], "left_semi")
+            .unionByName(strings.join(_repeated(strings, "common", "around"), ["common", "around"], "left_semi")
                          .select("doc", "start", (F.col("start") + length).alias("end"))))
 
 
