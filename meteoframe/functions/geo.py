@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +21,10 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     a = F.when(a > 1, F.lit(1.0)).otherwise(a)
     return F.lit(2 * radius) * F.asin(F.sqrt(a))
+
+
+def haversine_km_array(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> np.ndarray:
+    """The same distance between arrays of points, for work on whole blocks inside a task."""
+    p1, l1, p2, l2 = (np.radians(np.asarray(x, float)) for x in (lat1, lon1, lat2, lon2))
+    a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
+    return 2 * radius * np.arcsin(np.sqrt(np.minimum(a, 1)))

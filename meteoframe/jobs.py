@@ -282,49 +282,59 @@ def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
 
 # --- forecasts -------------------------------------------------------------------
 
-def _forecast_inputs(spark: SparkSession, root: str):
-    return (tables.temperature_readings(spark, root), tables.stations(spark, root),
-            tables.forecast_targets(spark, root))
+# ``history`` names a table that forecast_history_table wrote; without it the forecast reads the readings and stations.
 
+def _history(spark: SparkSession, root: str, history: str | None) -> DataFrame:
+    if history:
+        return K.read_history(spark, history)
+    return K.usable_readings(tables.temperature_readings(spark, root), tables.stations(spark, root))
 
-def kernel_forecast_sum(spark: SparkSession, root: str) -> DataFrame:
+
+def forecast_history_table(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per station, day and hour with the station's place, stored for repeated forecasts."""
+    return K.store_history(tables.temperature_readings(spark, root), tables.stations(spark, root), new_work_dir(spark, "forecast-history"))
+
+
+def kernel_forecast_sum(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Forecast for every target and hour 24, 22, ..., 4 with summed kernels."""
-    return K.kernel_forecast_sum(*_forecast_inputs(spark, root))
+    return K.kernel_forecast_sum(_history(spark, root, history), tables.forecast_targets(spark, root))
 
 
-def kernel_forecast_product(spark: SparkSession, root: str) -> DataFrame:
+def kernel_forecast_product(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Forecast for every target and hour 24, 22, ..., 4 with multiplied kernels."""
-    return K.kernel_forecast_product(*_forecast_inputs(spark, root))
+    return K.kernel_forecast_product(_history(spark, root, history), tables.forecast_targets(spark, root))
 
 
-def kernel_forecast_narrow_place(spark: SparkSession, root: str) -> DataFrame:
+def kernel_forecast_narrow_place(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Both forecasts with a 100 km place bandwidth, so nearby stations dominate."""
-    return K.forecast_targets_both(*_forecast_inputs(spark, root), h_distance_km=100.0)
+    return K.forecast_targets_both(_history(spark, root, history), tables.forecast_targets(spark, root), h_distance_km=100.0)
 
 
-def kernel_forecast_year_cutoff(spark: SparkSession, root: str) -> DataFrame:
+def kernel_forecast_year_cutoff(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Both forecasts with history kept up to the end of the target's year."""
-    return K.forecast_targets_both(*_forecast_inputs(spark, root), cutoff="year")
+    return K.forecast_targets_both(_history(spark, root, history), tables.forecast_targets(spark, root), cutoff="year")
 
 
 def kernel_forecast_sampled(spark: SparkSession, root: str) -> DataFrame:
     """Both forecasts from a repeatable hash-keyed tenth of the readings."""
-    return K.kernel_forecast_sampled(*_forecast_inputs(spark, root))
+    return K.kernel_forecast_sampled(tables.temperature_readings(spark, root), tables.stations(spark, root),
+                                     tables.forecast_targets(spark, root))
 
 
 def kernel_forecast_unseeded_sample(spark: SparkSession, root: str) -> DataFrame:
     """Both forecasts from a fresh random tenth of the readings, different each run."""
-    return K.kernel_forecast_unseeded_sample(*_forecast_inputs(spark, root))
+    return K.kernel_forecast_unseeded_sample(tables.temperature_readings(spark, root), tables.stations(spark, root),
+                                             tables.forecast_targets(spark, root))
 
 
-def forecast_at_stations(spark: SparkSession, root: str) -> DataFrame:
+def forecast_at_stations(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Both forecasts at every registered station for 2013-02-04."""
-    return K.forecast_at_stations(tables.temperature_readings(spark, root), tables.stations(spark, root))
+    return K.forecast_map(_history(spark, root, history), tables.stations(spark, root), K.DEFAULT_DATE)
 
 
-def forecast_daily_series(spark: SparkSession, root: str) -> DataFrame:
+def forecast_daily_series(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Noon forecasts for every target place and every day of 2013."""
-    return K.forecast_daily_series(*_forecast_inputs(spark, root))
+    return K.forecast_daily_series(_history(spark, root, history), tables.forecast_targets(spark, root))
 
 
 def forecast_holdout_error(spark: SparkSession, root: str) -> DataFrame:

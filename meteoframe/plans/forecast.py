@@ -5,36 +5,28 @@ temperatures, each reading weighted by three Gaussian kernels - distance
 between target and station, days apart on a 365-day circle, and hours apart
 on a 24-hour circle - either summed or multiplied.
 
-Plan.  The readings are scanned once and reduced to a cube with one row per
-(station, day, observation hour) holding the sum and count of temperatures.
-Its size is bounded by stations x calendar days x 24, whatever the number of
-readings.  Every kernel depends on a reading only through those three keys,
-so the rest of the plan works on the cube:
-
-* history older than the earliest cutoff is folded into 365 season residues
-  (the season kernel depends only on the day difference modulo 365), so it
-  is shared by every target;
-* history between the earliest cutoff and each target's own cutoff is
-  weighted directly for each distinct (target date, cutoff) pair;
-* hour kernels are applied per observation hour, and the place kernel last,
-  on tables of stations x targets x hours.
-
-Nothing pairs raw readings with targets, and no group holds more than the
-cube's rows for one station.
+Every forecast reads a *history*: rows of station_id, obs_date, hour, latitude,
+longitude, n_readings and mean_temperature.  ``usable_readings`` makes one of the readings,
+and ``store_history`` writes one as a table for repeated forecasts.  The history is read once:
+
+* for a few places, it is summed per station, day of the 365-day season and hour, and these
+  sums, weighted by distance, again per place.  What is left doesn't grow with the number of
+  stations or years, and the other two kernels need nothing more;
+* for a map of many places on one date, rows are summed per station with the season and hour
+  kernels applied, and one distance per place and station weights the sums of all hours.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions.calendar import obs_hour
 from meteoframe.functions.geo import haversine_km
 from meteoframe.functions.kernels import clock_hours, gaussian, season_days_from_offset, validate_bandwidths
 from meteoframe.functions.sampling import in_sample
-from meteoframe.session import cut_lineage
 
 DEFAULT_HOURS = (24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 H_DISTANCE_KM = 100000.0
@@ -44,43 +36,56 @@ DEFAULT_DATE = dt.date(2013, 2, 4)
 EPOCH = dt.date(1970, 1, 1)
 
 
-def _day_number(col) -> F.Column:
-    return F.datediff(col, F.lit(EPOCH))
+def season_day(date: Column) -> Column:
+    """A date's place on the 365-day circle of the season kernel."""
+    return F.pmod(F.datediff(date, F.lit(EPOCH)), F.lit(365))
 
 
-def _residue(col) -> F.Column:
-    return F.pmod(_day_number(col), F.lit(365))
+def usable_readings(t: DataFrame, stations: DataFrame) -> DataFrame:
+    """Readings as a history: those with a temperature and a time whose station is registered."""
+    return (t.where(F.col("temperature").isNotNull()).select("station_id", "obs_date", obs_hour().alias("hour"), "temperature")
+            .where(F.col("hour").isNotNull()).join(stations.select("station_id", "latitude", "longitude"), "station_id")
+            .select("station_id", "obs_date", "hour", "latitude", "longitude", F.lit(1).cast("long").alias("n_readings"),
+                    F.col("temperature").alias("mean_temperature")))
 
 
-def history_cube(t: DataFrame, stations: DataFrame) -> DataFrame:
-    """Readings usable as history, reduced to (station, day, observation hour) sums.
+def forecast_history(t: DataFrame, stations: DataFrame) -> DataFrame:
+    """The same history with one row per station, day and hour: how many readings it has and their mean."""
+    return (usable_readings(t, stations).groupBy("station_id", "obs_date", "hour", "latitude", "longitude")
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("mean_temperature").alias("mean_temperature")))
 
-    Keeps readings with a temperature and an observation time whose station is
-    registered.  Repeated rows each count.  The cube is materialised once in
-    the shared checkpoint folder: every later branch of the plan reads it
-    instead of scanning the readings again, and its size does not grow with
-    the number of readings.
+
+def store_history(t: DataFrame, stations: DataFrame, path: str) -> DataFrame:
+    """Write the history as a table, failing if ``path`` exists, and return it.
+
+    Rows are stored by date, so a forecast skips the files that lie after its last target.
     """
-    ids = stations.select("station_id").distinct()
-    h = (t.where(F.col("temperature").isNotNull() & F.col("obs_time").isNotNull())
-         .select("station_id", "obs_date", obs_hour().alias("o"), "temperature")
-         .where(F.col("o").isNotNull())
-         .join(ids, "station_id", "left_semi"))
-    return cut_lineage(h.groupBy("station_id", "obs_date", "o")
-                       .agg(F.sum("temperature").alias("v"), F.count(F.lit(1)).cast("double").alias("n")))
-
-
-def _hour_kernel(spark: SparkSession, hours, h_time: float) -> DataFrame:
-    """(o, h, kh): clock kernel between every observation hour and every target hour."""
-    hs = spark.createDataFrame([(int(h),) for h in sorted(set(hours))], "h int")
-    os_ = spark.range(24).select(F.col("id").cast("int").alias("o"))
-    return (os_.crossJoin(hs)
-            .withColumn("kh", gaussian(clock_hours(F.col("h"), F.col("o")).cast("double"), h_time)))
-
-
-def kernel_forecast(t: DataFrame, stations: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
-                    h_distance_km: float = H_DISTANCE_KM, h_date: float = H_DATE, h_time: float = H_TIME,
-                    key_cols=("target_id",)) -> DataFrame:
+    history = forecast_history(t, stations)
+    (history.repartitionByRange("obs_date", "station_id").sortWithinPartitions("obs_date", "station_id", "hour")
+     .write.mode("errorifexists").parquet(path))
+    return read_history(t.sparkSession, path)
+
+
+def read_history(spark, path: str) -> DataFrame:
+    return spark.read.schema("station_id string, obs_date date, hour int, latitude double, longitude double, n_readings long, "
+                             "mean_temperature double").parquet(path)
+
+
+def _timeline(targets: DataFrame) -> DataFrame:
+    """One row: the distinct cutoffs in order, and for each day from the first to the last how many have passed."""
+    cutoffs = targets.agg(F.sort_array(F.collect_set("cutoff_date")).alias("cutoffs"))
+    days = F.sequence(F.try_element_at("cutoffs", F.lit(1)), F.try_element_at("cutoffs", F.lit(-1)))
+    return F.broadcast(cutoffs.withColumn("passed", F.transform(days, lambda d: F.size(F.filter("cutoffs", lambda c: c <= d)))))
+
+
+def _period(date: Column) -> Column:
+    """How many cutoffs of the timeline lie at or before ``date``."""
+    first = F.try_element_at("cutoffs", F.lit(1))
+    return F.when(date < first, 0).otherwise(F.try_element_at("passed", F.datediff(date, first) + 1))
+
+
+def kernel_forecast(history: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS, h_distance_km: float = H_DISTANCE_KM,
+                    h_date: float = H_DATE, h_time: float = H_TIME, key_cols=("target_id",)) -> DataFrame:
     """Both forecasts for every target and hour.
 
     ``targets`` holds ``key_cols``, ``latitude``, ``longitude``, ``season_date``
@@ -90,83 +95,74 @@ def kernel_forecast(t: DataFrame, stations: DataFrame, targets: DataFrame, hours
     the history is empty or its weights sum to zero.
     """
     validate_bandwidths(h_distance_km, h_date, h_time)
-    spark = t.sparkSession
-    keys = [f"_key{i}" for i in range(len(key_cols))]
-    targets = targets.select(*[F.col(c).alias(k) for c, k in zip(key_cols, keys)],
-                             "latitude", "longitude", "season_date", "cutoff_date")
-    cube = history_cube(t, stations)
-    kh = F.broadcast(_hour_kernel(spark, hours, h_time))
-
-    pairs = targets.select("season_date", "cutoff_date").distinct()
-    first_cut = F.broadcast(targets.agg(F.min("cutoff_date").alias("w0")))
-
-    def season_kernel(season_col, obs_col) -> F.Column:
-        return gaussian(season_days_from_offset(_day_number(season_col) - obs_col).cast("double"), h_date)
-
-    # Part 1: history before the earliest cutoff, shared by every target.
-    early = cube.crossJoin(first_cut).where(F.col("obs_date") < F.col("w0"))
-    res = cut_lineage(early.groupBy("station_id", "o", _residue(F.col("obs_date")).alias("r"))
-                      .agg(F.sum("v").alias("v"), F.sum("n").alias("n")))
-    res_h = (res.join(kh, "o").groupBy("station_id", "h", "r")
-             .agg(F.sum(F.col("kh") * F.col("v")).alias("v"), F.sum(F.col("kh") * F.col("n")).alias("n")))
-    p1_prod = (res_h.crossJoin(pairs)
-               .withColumn("ks", season_kernel(F.col("season_date"), F.col("r")))
-               .groupBy("station_id", "h", "season_date", "cutoff_date")
-               .agg(F.sum(F.col("ks") * F.col("v")).alias("pv"), F.sum(F.col("ks") * F.col("n")).alias("pn")))
-    res_all = res.groupBy("r").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
-    p1_season = (res_all.crossJoin(pairs)
-                 .withColumn("ks", season_kernel(F.col("season_date"), F.col("r")))
-                 .groupBy("season_date", "cutoff_date")
-                 .agg(F.sum(F.col("ks") * F.col("v")).alias("sv"), F.sum(F.col("ks") * F.col("n")).alias("sn")))
-    st_tot = res.groupBy("station_id").agg(F.sum("v").alias("tv"), F.sum("n").alias("tn"))
-    p1_station = st_tot.crossJoin(pairs)
-    hr_tot = res.groupBy("o").agg(F.sum("v").alias("ov"), F.sum("n").alias("on"))
-    p1_hour = hr_tot.crossJoin(pairs)
-
-    # Part 2: history from the earliest cutoff up to each pair's own cutoff.
-    late = (cube.crossJoin(first_cut).where(F.col("obs_date") >= F.col("w0")).drop("w0")
-            .join(pairs, F.col("obs_date") < F.col("cutoff_date"))
-            .withColumn("ks", season_kernel(F.col("season_date"), _day_number(F.col("obs_date")))))
-    m = cut_lineage(late.groupBy("station_id", "o", "season_date", "cutoff_date")
-                    .agg(F.sum("v").alias("v"), F.sum("n").alias("n"),
-                         F.sum(F.col("ks") * F.col("v")).alias("kv"), F.sum(F.col("ks") * F.col("n")).alias("kn")))
-    p2_prod = (m.join(kh, "o").groupBy("station_id", "h", "season_date", "cutoff_date")
-               .agg(F.sum(F.col("kh") * F.col("kv")).alias("pv"), F.sum(F.col("kh") * F.col("kn")).alias("pn")))
-    p2_season = (m.groupBy("season_date", "cutoff_date")
-                 .agg(F.sum("kv").alias("sv"), F.sum("kn").alias("sn")))
-    p2_station = m.groupBy("station_id", "season_date", "cutoff_date").agg(F.sum("v").alias("tv"),
-                                                                            F.sum("n").alias("tn"))
-    p2_hour = m.groupBy("o", "season_date", "cutoff_date").agg(F.sum("v").alias("ov"), F.sum("n").alias("on"))
-
-    pk = ["season_date", "cutoff_date"]
-    prod = (p1_prod.unionByName(p2_prod).groupBy("station_id", "h", *pk)
-            .agg(F.sum("pv").alias("pv"), F.sum("pn").alias("pn")))
-    station = (p1_station.unionByName(p2_station).groupBy("station_id", *pk)
-               .agg(F.sum("tv").alias("tv"), F.sum("tn").alias("tn")))
-    hour = (p1_hour.unionByName(p2_hour).groupBy("o", *pk)
-            .agg(F.sum("ov").alias("ov"), F.sum("on").alias("on"))
-            .join(kh, "o").groupBy("h", *pk)
-            .agg(F.sum(F.col("kh") * F.col("ov")).alias("hv"), F.sum(F.col("kh") * F.col("on")).alias("hn")))
-    season = (p1_season.unionByName(p2_season).groupBy(*pk)
-              .agg(F.sum("sv").alias("sv"), F.sum("sn").alias("sn")))
-
-    # Place kernel, applied per (target, hour, station) on the reduced tables.
-    coords = stations.select("station_id", F.col("latitude").alias("s_lat"),
-                                               F.col("longitude").alias("s_lon"))
-    grid = targets.select(*keys, "latitude", "longitude", *pk).crossJoin(
-        F.broadcast(kh.select("h").distinct()))
-    per_station = (grid.join(prod, ["h", *pk]).join(station, ["station_id", *pk]).join(coords, "station_id")
-                   .withColumn("kp", gaussian(haversine_km(F.col("latitude"), F.col("longitude"),
-                                                           F.col("s_lat"), F.col("s_lon")), h_distance_km)))
-    placed = (per_station.groupBy(*keys, "h")
-              .agg(F.sum(F.col("kp") * F.col("pv")).alias("prod_v"), F.sum(F.col("kp") * F.col("pn")).alias("prod_n"),
-                   F.sum(F.col("kp") * F.col("tv")).alias("place_v"), F.sum(F.col("kp") * F.col("tn")).alias("place_n")))
-    out = (grid.join(placed, [*keys, "h"], "left").join(hour, ["h", *pk], "left").join(season, pk, "left"))
-    num_sum = F.col("place_v") + F.col("sv") + F.col("hv")
-    den_sum = F.col("place_n") + F.col("sn") + F.col("hn")
-    return out.select(*[F.col(k).alias(c) for c, k in zip(key_cols, keys)], F.col("h").alias("hour"),
-                      F.try_divide(num_sum, den_sum).alias("prediction_sum"),
-                      F.try_divide(F.col("prod_v"), F.col("prod_n")).alias("prediction_product"))
+    hours = history.sparkSession.createDataFrame([(int(h),) for h in sorted(set(hours))], "h int")
+    timeline = _timeline(targets)
+    targets = targets.crossJoin(timeline).select(
+        *[F.col(c).alias(f"_key{i}") for i, c in enumerate(key_cols)], F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+        "season_date", F.array_position("cutoffs", F.col("cutoff_date")).alias("cutoff"))
+
+    # Years between the same two cutoffs fold into one season per station.
+    folded = (history.crossJoin(timeline).where(F.col("obs_date") < F.try_element_at("cutoffs", F.lit(-1)))
+              .select("latitude", "longitude", _period(F.col("obs_date")).alias("period"), season_day(F.col("obs_date")).alias("r"), "hour",
+                      "n_readings", "mean_temperature")
+              .groupBy("latitude", "longitude", "period", "r", "hour")
+              .agg(F.sum("n_readings").alias("n"), F.sum(F.col("n_readings") * F.col("mean_temperature")).alias("v")))
+
+    # Periods before all cutoffs of a place serve all its targets alike.
+    places = targets.groupBy("lat", "lon").agg(F.min("cutoff").alias("first"), F.max("cutoff").alias("last"))
+    near = gaussian(haversine_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")), h_distance_km)
+    weighted = (folded.join(places, F.col("period") < F.col("last"))
+                .select("lat", "lon", F.when(F.col("period") >= F.col("first"), F.col("period")).alias("period"), "r", "hour", "n", "v",
+                        near.alias("kp"))
+                .groupBy("lat", "lon", "period", "r", "hour")
+                .agg(F.sum("n").alias("n"), F.sum("v").alias("v"), F.sum(F.col("kp") * F.col("n")).alias("pn"),
+                     F.sum(F.col("kp") * F.col("v")).alias("pv")))
+
+    kh = gaussian(clock_hours(F.col("h"), F.col("hour")).cast("double"), h_time)
+    by_hour = (weighted.crossJoin(hours).withColumn("kh", kh).groupBy("lat", "lon", "period", "r", "h")
+               .agg(F.sum("n").alias("n"), F.sum("v").alias("v"),
+                    F.sum(F.col("pn") + F.col("kh") * F.col("n")).alias("other_n"),
+                    F.sum(F.col("pv") + F.col("kh") * F.col("v")).alias("other_v"),
+                    F.sum(F.col("kh") * F.col("pn")).alias("pn"), F.sum(F.col("kh") * F.col("pv")).alias("pv")))
+
+    ks = gaussian(season_days_from_offset(season_day(F.col("season_date")) - F.col("r")).cast("double"), h_date)
+    keys = [c for c in targets.columns if c.startswith("_key")]
+    sums = (targets.join(by_hour, ["lat", "lon"]).where(F.col("period").isNull() | (F.col("period") < F.col("cutoff")))
+            .withColumn("ks", ks).groupBy(*keys, "h")
+            .agg(F.try_divide(F.sum(F.col("other_v") + F.col("ks") * F.col("v")),
+                              F.sum(F.col("other_n") + F.col("ks") * F.col("n"))).alias("prediction_sum"),
+                 F.try_divide(F.sum(F.col("ks") * F.col("pv")), F.sum(F.col("ks") * F.col("pn"))).alias("prediction_product")))
+    return (targets.crossJoin(hours).select(*keys, "h").join(sums, [*keys, "h"], "left")
+            .select(*[F.col(k).alias(c) for k, c in zip(keys, key_cols)], F.col("h").alias("hour"), "prediction_sum", "prediction_product"))
+
+
+def forecast_map(history: DataFrame, places: DataFrame, date: dt.date, hours=DEFAULT_HOURS, h_distance_km: float = H_DISTANCE_KM,
+                 h_date: float = H_DATE, h_time: float = H_TIME, key: str = "station_id") -> DataFrame:
+    """Both forecasts for one date at many ``places`` (``key``, latitude, longitude), from readings before that date."""
+    validate_bandwidths(h_distance_km, h_date, h_time)
+    hours = sorted({int(h) for h in hours})
+    n, v = F.col("n"), F.col("v")
+    folded = (history.where(F.col("obs_date") < F.lit(date))
+              .groupBy("station_id", "latitude", "longitude", season_day(F.col("obs_date")).alias("r"), "hour")
+              .agg(F.sum("n_readings").alias("n"), F.sum(F.col("n_readings") * F.col("mean_temperature")).alias("v")))
+    ks = gaussian(season_days_from_offset(season_day(F.lit(date)) - F.col("r")).cast("double"), h_date)
+    sums = [F.sum(n).alias("n"), F.sum(v).alias("v")]
+    for h in hours:
+        kh = gaussian(clock_hours(F.lit(h), F.col("hour")).cast("double"), h_time)
+        sums += [F.sum(w * x).alias(f"{name}_{h}") for w, name in ((ks * kh, "both"), (ks + kh, "either")) for x, name in ((n, name + "_n"), (v, name + "_v"))]
+    stations = folded.groupBy("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")).agg(*sums)
+
+    kp = gaussian(haversine_km(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon")), h_distance_km)
+    weighed = ["n", "v", *[f"both_{x}_{h}" for h in hours for x in "nv"]]
+    placed = (places.select(F.col(key).alias("_key"), "latitude", "longitude").join(stations.drop("station_id"))
+              .withColumn("kp", kp).groupBy("_key").agg(*[F.sum(F.col("kp") * F.col(c)).alias(c) for c in weighed]))
+    everywhere = stations.agg(*[F.sum(f"either_{x}_{h}").alias(f"either_{x}_{h}") for h in hours for x in "nv"])
+    predictions = F.explode(F.array(*[F.struct(
+        F.lit(h).alias("hour"),
+        F.try_divide(v + F.col(f"either_v_{h}"), n + F.col(f"either_n_{h}")).alias("prediction_sum"),
+        F.try_divide(F.col(f"both_v_{h}"), F.col(f"both_n_{h}")).alias("prediction_product")) for h in hours]))
+    return (places.select(F.col(key).alias("_key")).join(placed, "_key", "left").crossJoin(everywhere)
+            .select(F.col("_key").alias(key), predictions.alias("p")).select(key, "p.*"))
 
 
 def date_targets(targets: DataFrame, cutoff: str = "date") -> DataFrame:
@@ -185,53 +181,36 @@ def date_targets(targets: DataFrame, cutoff: str = "date") -> DataFrame:
     return targets.select("target_id", "latitude", "longitude", d.alias("season_date"), cut.alias("cutoff_date"))
 
 
-def forecast_targets_both(t: DataFrame, stations: DataFrame, targets: DataFrame, cutoff: str = "date",
-                          **kw) -> DataFrame:
-    out = kernel_forecast(t, stations, date_targets(targets, cutoff), **kw)
-    return out.select(F.col("target_id").cast("long"), F.col("hour").cast("int"),
-                      "prediction_sum", "prediction_product")
+def forecast_targets_both(history: DataFrame, targets: DataFrame, cutoff: str = "date", **kw) -> DataFrame:
+    return kernel_forecast(history, date_targets(targets, cutoff), **kw)
 
 
-def kernel_forecast_sum(t: DataFrame, stations: DataFrame, targets: DataFrame, **kw) -> DataFrame:
-    return forecast_targets_both(t, stations, targets, **kw).select(
-        "target_id", "hour", F.col("prediction_sum").alias("prediction"))
+def kernel_forecast_sum(history: DataFrame, targets: DataFrame, **kw) -> DataFrame:
+    return forecast_targets_both(history, targets, **kw).select("target_id", "hour", F.col("prediction_sum").alias("prediction"))
 
 
-def kernel_forecast_product(t: DataFrame, stations: DataFrame, targets: DataFrame, **kw) -> DataFrame:
-    return forecast_targets_both(t, stations, targets, **kw).select(
-        "target_id", "hour", F.col("prediction_product").alias("prediction"))
+def kernel_forecast_product(history: DataFrame, targets: DataFrame, **kw) -> DataFrame:
+    return forecast_targets_both(history, targets, **kw).select("target_id", "hour", F.col("prediction_product").alias("prediction"))
 
 
 def kernel_forecast_sampled(t: DataFrame, stations: DataFrame, targets: DataFrame, seed: str = "42",
                             threshold: str = "1999999a", **kw) -> DataFrame:
     """Both forecasts from a repeatable hash-keyed tenth of the readings."""
-    return forecast_targets_both(t.where(in_sample(seed, threshold)), stations, targets, **kw)
+    return forecast_targets_both(usable_readings(t.where(in_sample(seed, threshold)), stations), targets, **kw)
 
 
 def kernel_forecast_unseeded_sample(t: DataFrame, stations: DataFrame, targets: DataFrame,
                                     fraction: float = 0.1, **kw) -> DataFrame:
     """Both forecasts from a fresh Bernoulli sample of the readings, different each run."""
-    return forecast_targets_both(t.sample(withReplacement=False, fraction=fraction), stations, targets, **kw)
-
+    return forecast_targets_both(usable_readings(t.sample(withReplacement=False, fraction=fraction), stations), targets, **kw)
 
-def forecast_at_stations(t: DataFrame, stations: DataFrame, date: dt.date = DEFAULT_DATE, **kw) -> DataFrame:
-    """Forecast map: both forecasts at every registered station for one date."""
-    tg = stations.select("station_id", "latitude", "longitude",
-                         F.lit(date).alias("season_date"), F.lit(date).alias("cutoff_date"))
-    out = kernel_forecast(t, stations, tg, key_cols=("station_id",), **kw)
-    return out.select("station_id", F.col("hour").cast("int"), "prediction_sum", "prediction_product")
 
-
-def forecast_daily_series(t: DataFrame, stations: DataFrame, targets: DataFrame, year: int = 2013,
-                          hour: int = 12, **kw) -> DataFrame:
+def forecast_daily_series(history: DataFrame, targets: DataFrame, year: int = 2013, hour: int = 12, **kw) -> DataFrame:
     """Daily forecasts at ``hour`` for every target place and every date of ``year``."""
-    days = (targets.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))).alias("forecast_date")))
-    tg = (targets.select("target_id", "latitude", "longitude").crossJoin(F.broadcast(days))
-          .select("target_id", "forecast_date", "latitude", "longitude",
-                  F.col("forecast_date").alias("season_date"), F.col("forecast_date").alias("cutoff_date")))
-    out = kernel_forecast(t, stations, tg, hours=(hour,), key_cols=("target_id", "forecast_date"), **kw)
-    return out.select(F.col("target_id").cast("long"), "forecast_date", "prediction_sum", "prediction_product")
+    days = F.explode(F.sequence(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
+    tg = (targets.select("target_id", "latitude", "longitude", days.alias("forecast_date"))
+          .withColumns({"season_date": F.col("forecast_date"), "cutoff_date": F.col("forecast_date")}))
+    return kernel_forecast(history, tg, hours=(hour,), key_cols=("target_id", "forecast_date"), **kw).drop("hour")
 
 
 # --- reference SQL (DuckDB): every history reading weighted for every target --------
@@ -270,6 +249,14 @@ _TARGETS_BY_YEAR = ("SELECT target_id AS tkey, latitude, longitude, target_date
 _HOURS = DEFAULT_HOURS
 
 
+FORECAST_HISTORY_TABLE_SQL = """
+SELECT t.station_id, t.obs_date, CAST(substr(t.obs_time, 1, 2) AS INTEGER) AS hour, s.latitude, s.longitude,
+       CAST(count(*) AS BIGINT) AS n_readings, avg(t.temperature) AS mean_temperature
+FROM temperature_readings t JOIN stations s ON t.station_id = s.station_id
+WHERE t.temperature IS NOT NULL AND t.obs_time IS NOT NULL GROUP BY ALL
+"""
+
+
 def _as_target_columns(sql: str) -> str:
     return (f"SELECT CAST(tkey AS BIGINT) AS target_id, CAST(hour AS INTEGER) AS hour, prediction_sum, "
             f"prediction_product FROM ({sql})")

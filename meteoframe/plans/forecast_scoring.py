@@ -1,190 +1,143 @@
 """Held-out scoring of the kernel forecast and bandwidth selection.
 
 Every validation reading (a year held out) is predicted from the history
-before that year, at its own station's coordinates, date and hour.  With a
-fixed history cutoff a prediction depends on the validation row only through
-(station, day of the 365-day season cycle, hour), so:
-
-1. history is reduced to per-station tables of 365 season residues x 24
-   observation hours (sum and count of temperatures);
-2. per station, NumPy applies the season and clock kernels to that table as
-   two small matrix products - one bounded group per station, the work that
-   Spark would otherwise express as a 365 x 365 x 24 row expansion;
-3. Spark applies the place kernel between validation stations and history
-   stations, and joins the predictions back to every validation row.
-
-The summed kernel needs no convolution: it splits into a station, a season
-and an hour marginal, each a small aggregate.
+before that year, at its own station's coordinates, date and hour.  With one
+cutoff a prediction depends only on (station, day of the 365-day season, hour),
+so the history is folded to that size and the kernels become matrix products:
+
+1. per season day, the distances between all stations weight that day's sums;
+   a distance bandwidth without limit gives the unweighted sums of all stations;
+2. per station, the season and clock kernels turn these into the prediction for
+   every day and hour that has a validation reading.
+
+Tasks hold one season day or one station at a time, never a table of station pairs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from meteoframe.functions.calendar import obs_hour
-from meteoframe.functions.geo import haversine_km
-from meteoframe.functions.kernels import clock_hours, gaussian, season_days_from_offset, validate_bandwidths
-from meteoframe.plans.forecast import EPOCH, history_cube
+from meteoframe.functions.geo import haversine_km_array
+from meteoframe.functions.kernels import validate_bandwidths
+from meteoframe.plans.forecast import season_day, usable_readings
 
 DISTANCE_GRID = (50.0, 100.0, 200.0, 400.0, 100000.0)
 DATE_GRID = (5.0, 10.0, 20.0, 40.0)
 TIME_GRID = (2.0, 4.0, 8.0)
-
-
-def _residue(col) -> F.Column:
-    return F.pmod(F.datediff(col, F.lit(EPOCH)), F.lit(365))
-
-
-def _season_matrix(h_date: float) -> np.ndarray:
-    d = np.abs(np.arange(365)[:, None] - np.arange(365)[None, :]) % 365
-    return np.exp(-(np.minimum(d, 365 - d) / h_date) ** 2)
-
-
-def _clock_matrix(h_time: float) -> np.ndarray:
-    e = np.abs(np.arange(24)[:, None] - np.arange(24)[None, :])
-    return np.exp(-(np.minimum(e, 24 - e) / h_time) ** 2)
-
-
-def _convolve_station(combos):
-    """Per-station function: season x clock kernels applied to its residue table."""
-    mats = [(_season_matrix(hd), _clock_matrix(ht)) for hd, ht in combos]
-    rho = np.repeat(np.arange(365), 24)
-    hour = np.tile(np.arange(24), 365)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        mv = np.zeros((365, 24))
-        mn = np.zeros((365, 24))
-        r = pdf["r"].to_numpy()
-        o = pdf["o"].to_numpy()
-        np.add.at(mv, (r, o), pdf["v"].to_numpy())
-        np.add.at(mn, (r, o), pdf["n"].to_numpy())
-        out = {"station_id": pdf["station_id"].iloc[0], "rho": rho, "h": hour}
-        for i, (kd, kt) in enumerate(mats):
-            out[f"qv{i}"] = (kd @ mv @ kt.T).ravel()
-            out[f"qn{i}"] = (kd @ mn @ kt.T).ravel()
-        return pd.DataFrame(out)
-
-    return run
-
-
-def holdout_predictions(t: DataFrame, stations: DataFrame, distance_grid, date_grid, time_grid,
-                        validation_year: int = 2014) -> DataFrame:
-    """Every validation row with one prediction per kernel and grid point.
-
-    Columns: the validation station, season residue, hour, temperature,
-    ``kernel``, ``h_distance_km``, ``h_date``, ``h_time`` and ``prediction``
-    (NULL when the weights sum to zero).
+# Stations whose distances to all others a task works out at a time.
+STATIONS_AT_ONCE = 256
+
+
+def _circle_kernel(size: int, bandwidth: float) -> np.ndarray:
+    """Gaussian weights between all places on a circle."""
+    apart = np.abs(np.arange(size)[:, None] - np.arange(size)[None, :])
+    return np.exp(-(np.minimum(apart, size - apart) / bandwidth) ** 2)
+
+
+def _weigh_by_distance(distance_grid) -> Callable:
+    def weigh(day: tuple, history: pd.DataFrame, stations: pd.DataFrame) -> pd.DataFrame:
+        """One season day: per station and distance bandwidth, the weighted sums and counts of 24 hours."""
+        known = history[["latitude", "longitude"]].drop_duplicates()
+        row = pd.MultiIndex.from_frame(known).get_indexer(pd.MultiIndex.from_frame(history[["latitude", "longitude"]]))
+        sums = np.zeros((len(known), 48))
+        np.add.at(sums, (row, history["hour"].to_numpy()), history["v"].to_numpy())
+        np.add.at(sums, (row, history["hour"].to_numpy() + 24), history["n"].to_numpy())
+        parts = []
+        for at in range(0, len(stations), STATIONS_AT_ONCE):
+            some = stations.iloc[at:at + STATIONS_AT_ONCE]
+            km = haversine_km_array(some["latitude"].to_numpy()[:, None], some["longitude"].to_numpy()[:, None],
+                                    known["latitude"].to_numpy(), known["longitude"].to_numpy())
+            placed = np.hstack([np.exp(-(km / h) ** 2) @ sums for h in (*distance_grid, np.inf)])
+            parts.append(pd.DataFrame({"station_id": some["station_id"], "r": day[0], "sums": list(placed)}))
+        return pd.concat(parts) if parts else pd.DataFrame({"station_id": [], "r": [], "sums": []})
+    return weigh
+
+
+def _predict(distance_grid, date_grid, time_grid) -> Callable:
+    seasons = [_circle_kernel(365, h) for h in date_grid]
+    clocks = [_circle_kernel(24, h) for h in time_grid]
+
+    def divide(value: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return np.divide(value, weight, out=np.full(np.broadcast(value, weight).shape, np.nan), where=weight > 0)
+
+    def predict(placed: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+        """One station: a prediction for each wanted day and hour, kernel and grid point, in the order of the grid."""
+        if not len(cells) or not len(placed):
+            return pd.DataFrame({"station_id": [], "r": [], "hour": [], "predictions": []})
+        sums = np.zeros((365, len(distance_grid) + 1, 2, 24))
+        sums[placed["r"].to_numpy()] = np.stack(placed["sums"].to_numpy()).reshape(len(placed), -1, 2, 24)
+        day, hour = cells["r"].to_numpy(), cells["hour"].to_numpy()
+        everywhere = sums[:, -1]
+        found = {"sum": [], "product": []}
+        for i in range(len(distance_grid)):
+            place = sums[:, i].sum(axis=(0, 2))
+            for season, clock in itertools.product(seasons, clocks):
+                added = [place[x] + (season @ everywhere[:, x].sum(axis=1))[day] + (clock @ everywhere[:, x].sum(axis=0))[hour] for x in (0, 1)]
+                multiplied = [(season @ sums[:, i, x] @ clock)[day, hour] for x in (0, 1)]
+                found["sum"].append(divide(*added))
+                found["product"].append(divide(*multiplied))
+        return pd.DataFrame({"station_id": cells["station_id"], "r": day, "hour": hour,
+                             "predictions": list(np.stack(found["sum"] + found["product"], axis=1))})
+    return predict
+
+
+def holdout_errors(t: DataFrame, stations: DataFrame, distance_grid, date_grid, time_grid, validation_year: int = 2014) -> DataFrame:
+    """For each kernel and grid point: n_predicted, mae, rmse and bias over the readings of the validation year.
+
+    A reading counts where its prediction has a weight above zero; grid points without any keep null errors.
     """
     validate_bandwidths(*distance_grid, *date_grid, *time_grid)
-    spark = t.sparkSession
-    cutoff = dt.date(validation_year, 1, 1)
-    ids = stations.select("station_id").distinct()
-    coords = stations.select("station_id", "latitude", "longitude")
-
-    cube = history_cube(t.where(F.col("obs_date") < F.lit(cutoff)), stations)
-    res = (cube.groupBy("station_id", "o", _residue(F.col("obs_date")).alias("r"))
-           .agg(F.sum("v").alias("v"), F.sum("n").alias("n")))
-
-    combos = list(itertools.product(date_grid, time_grid))
-    fields = [StructField("station_id", StringType()), StructField("rho", IntegerType()),
-              StructField("h", IntegerType())]
-    for i in range(len(combos)):
-        fields += [StructField(f"qv{i}", DoubleType()), StructField(f"qn{i}", DoubleType())]
-    q = res.groupBy("station_id").applyInPandas(_convolve_station(combos), StructType(fields))
-
-    station_tot = res.groupBy("station_id").agg(F.sum("v").alias("tv"), F.sum("n").alias("tn"))
-    res_all = res.groupBy("r").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
-    hour_tot = res.groupBy("o").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
-
-    valid = (t.where(F.col("obs_date").between(F.lit(cutoff), F.lit(dt.date(validation_year, 12, 31)))
-                     & F.col("temperature").isNotNull() & F.col("obs_time").isNotNull())
-             .join(ids, "station_id", "left_semi")
-             .select(F.col("station_id").alias("vs"), _residue(F.col("obs_date")).alias("rho"),
-                     obs_hour().alias("h"), "temperature")
-             .where(F.col("h").isNotNull()))
-    targets = valid.select("vs", "rho", "h").distinct()
-    tcoords = coords.select(F.col("station_id").alias("vs"), F.col("latitude").alias("v_lat"),
-                            F.col("longitude").alias("v_lon"))
-    hcoords = coords.select("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
-
-    # The convolved table is streamed; the targets (at most stations x 365 x 24)
-    # and the per-station tables are the broadcast sides, after size checks.
-    located = targets.join(tcoords, "vs")
-    pairs = (q.join(located, ["rho", "h"]).join(station_tot, "station_id")
-             .join(hcoords, "station_id")
-             .withColumn("km", haversine_km(F.col("v_lat"), F.col("v_lon"), F.col("s_lat"), F.col("s_lon"))))
-    # One row per (target, distance bandwidth): a handful of sums, not a wide aggregate.
-    dist = spark.createDataFrame([(a, float(hd)) for a, hd in enumerate(distance_grid)], "a int, hd double")
-    kp = gaussian(F.col("km"), F.col("hd"))
-    sums = [F.sum(kp * F.col("tv")).alias("pv"), F.sum(kp * F.col("tn")).alias("pn")]
-    for i in range(len(combos)):
-        sums += [F.sum(kp * F.col(f"qv{i}")).alias(f"xv{i}"), F.sum(kp * F.col(f"qn{i}")).alias(f"xn{i}")]
-    placed = pairs.crossJoin(F.broadcast(dist)).groupBy("vs", "rho", "h", "hd").agg(*sums)
-
-    date_idx = spark.createDataFrame([(b, float(x)) for b, x in enumerate(date_grid)], "b int, hdate double")
-    rhos = targets.select("rho").distinct()
-    ks = gaussian(season_days_from_offset(F.col("rho") - F.col("r")).cast("double"), F.col("hdate"))
-    season = (res_all.crossJoin(F.broadcast(rhos)).crossJoin(F.broadcast(date_idx))
-              .groupBy("rho", "hdate").agg(F.sum(ks * F.col("v")).alias("sv"), F.sum(ks * F.col("n")).alias("sn")))
-    season = season.groupBy("rho").pivot("hdate", [float(x) for x in date_grid]).agg(
-        F.first("sv").alias("sv"), F.first("sn").alias("sn"))
-
-    time_idx = spark.createDataFrame([(c, float(x)) for c, x in enumerate(time_grid)], "c int, ht double")
-    hours = spark.range(24).select(F.col("id").cast("int").alias("h"))
-    kh = gaussian(clock_hours(F.col("h"), F.col("o")).cast("double"), F.col("ht"))
-    hour = (hour_tot.crossJoin(F.broadcast(hours)).crossJoin(F.broadcast(time_idx))
-            .groupBy("h", "ht").agg(F.sum(kh * F.col("v")).alias("hv"), F.sum(kh * F.col("n")).alias("hn")))
-    hour = hour.groupBy("h").pivot("ht", [float(x) for x in time_grid]).agg(
-        F.first("hv").alias("hv"), F.first("hn").alias("hn"))
-
-    def pivoted(value: float, name: str) -> F.Column:
-        return F.col(f"`{value}_{name}`")
-
-    grid_points = []
-    for i, (hdate, ht) in enumerate(combos):
-        num = F.col("pv") + pivoted(hdate, "sv") + pivoted(ht, "hv")
-        den = F.col("pn") + pivoted(hdate, "sn") + pivoted(ht, "hn")
-        for kernel, pred in (("sum", F.try_divide(num, den)),
-                             ("product", F.try_divide(F.col(f"xv{i}"), F.col(f"xn{i}")))):
-            grid_points.append(F.struct(F.lit(kernel).alias("kernel"), F.col("hd").alias("h_distance_km"),
-                                        F.lit(float(hdate)).alias("h_date"), F.lit(float(ht)).alias("h_time"),
-                                        pred.alias("prediction")))
-    preds = (placed.join(F.broadcast(season), "rho", "left").join(F.broadcast(hour), "h", "left")
-             .select("vs", "rho", "h", F.explode(F.array(*grid_points)).alias("g"))
-             .select("vs", "rho", "h", "g.*"))
-    return valid.join(preds, ["vs", "rho", "h"], "left")
-
-
-def _error_rows(pred: DataFrame) -> DataFrame:
-    """One row per grid point with count, MAE, RMSE and bias over rows with a prediction."""
-    err = F.col("prediction") - F.col("temperature")
-    return (pred.groupBy("kernel", "h_distance_km", "h_date", "h_time")
-            .agg(F.count("prediction").alias("n_predicted"), F.avg(F.abs(err)).alias("mae"),
-                 F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("bias")))
+    readings = usable_readings(t, stations).withColumn("r", season_day(F.col("obs_date")))
+    first, last = dt.date(validation_year, 1, 1), dt.date(validation_year, 12, 31)
+    history = (readings.where(F.col("obs_date") < F.lit(first)).groupBy("latitude", "longitude", "r", "hour")
+               .agg(F.sum("mean_temperature").alias("v"), F.count(F.lit(1)).cast("double").alias("n")))
+    held_out = (readings.where(F.col("obs_date").between(F.lit(first), F.lit(last)))
+                .groupBy("station_id", "r", "hour", F.col("mean_temperature").alias("temperature")).agg(F.count(F.lit(1)).alias("times")))
+    cells = held_out.select("station_id", "r", "hour").distinct()
+
+    # New names, since the history above has the same columns.
+    wanted = (stations.select("station_id", *[F.col(c).alias(c) for c in ("latitude", "longitude")]).join(cells.select("station_id").distinct(), "station_id", "left_semi")
+              .withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(364)))))
+    placed = (history.groupBy("r").cogroup(wanted.groupBy("r"))
+              .applyInPandas(_weigh_by_distance(distance_grid), "station_id string, r int, sums array<double>"))
+    predicted = (placed.groupBy("station_id").cogroup(cells.groupBy("station_id"))
+                 .applyInPandas(_predict(distance_grid, date_grid, time_grid), "station_id string, r int, hour int, predictions array<double>"))
+
+    points = [(kernel, *map(float, point)) for kernel in ("sum", "product")
+              for point in itertools.product(distance_grid, date_grid, time_grid)]
+    grid = t.sparkSession.createDataFrame([(i, *p) for i, p in enumerate(points)],
+                                          "point int, kernel string, h_distance_km double, h_date double, h_time double")
+    error, times = F.col("prediction") - F.col("temperature"), F.col("times")
+    errors = (held_out.join(predicted, ["station_id", "r", "hour"])
+              .select("temperature", "times", F.posexplode("predictions").alias("point", "prediction")).where("prediction IS NOT NULL AND NOT isnan(prediction)")
+              .groupBy("point").agg(F.sum(times).alias("n"), F.sum(F.abs(error) * times).alias("absolute"),
+                                    F.sum(error * error * times).alias("squared"), F.sum(error * times).alias("signed")))
+    return grid.join(errors, "point", "left").select(
+        "kernel", "h_distance_km", "h_date", "h_time", F.coalesce("n", F.lit(0)).cast("long").alias("n_predicted"),
+        (F.col("absolute") / F.col("n")).alias("mae"), F.sqrt(F.col("squared") / F.col("n")).alias("rmse"),
+        (F.col("signed") / F.col("n")).alias("bias"))
 
 
 def forecast_holdout_error(t: DataFrame, stations: DataFrame, h_distance_km: float = 100000.0,
                            h_date: float = 10.0, h_time: float = 4.0, validation_year: int = 2014) -> DataFrame:
     """Error of both kernel combinations predicting every reading of ``validation_year``."""
-    pred = holdout_predictions(t, stations, (h_distance_km,), (h_date,), (h_time,), validation_year)
-    return _error_rows(pred).select("kernel", "n_predicted", "mae", "rmse", "bias")
+    errors = holdout_errors(t, stations, (h_distance_km,), (h_date,), (h_time,), validation_year)
+    return errors.select("kernel", "n_predicted", "mae", "rmse", "bias")
 
 
 def bandwidth_selection(t: DataFrame, stations: DataFrame, distance_grid=DISTANCE_GRID, date_grid=DATE_GRID,
                         time_grid=TIME_GRID, validation_year: int = 2014) -> DataFrame:
     """Held-out MAE on a bandwidth grid; ``is_best`` marks the lowest MAE per kernel combination."""
-    pred = holdout_predictions(t, stations, tuple(distance_grid), tuple(date_grid), tuple(time_grid),
-                               validation_year)
-    errs = _error_rows(pred)
+    errors = holdout_errors(t, stations, tuple(distance_grid), tuple(date_grid), tuple(time_grid), validation_year)
     w = Window.partitionBy("kernel").orderBy(F.col("mae").asc_nulls_last(), "h_distance_km", "h_date", "h_time")
-    return (errs.withColumn("_rn", F.row_number().over(w))
+    return (errors.withColumn("_rn", F.row_number().over(w))
             .select("kernel", "h_distance_km", "h_date", "h_time", "n_predicted", "mae",
                     ((F.col("_rn") == 1) & F.col("mae").isNotNull()).alias("is_best")))
 

@@ -65,7 +65,7 @@ def test_midrange_is_the_mean_of_the_long_form(spark, odd):
 def test_forecast_lies_within_the_history(spark, sf0001):
     t, s, g = (tables.temperature_readings(spark, sf0001), tables.stations(spark, sf0001),
                tables.forecast_targets(spark, sf0001))
-    out = K.forecast_targets_both(t, s, g).join(g.select("target_id", "target_date"), "target_id")
+    out = K.forecast_targets_both(K.usable_readings(t, s), g).join(g.select("target_id", "target_date"), "target_id")
     hist = (t.where("temperature IS NOT NULL AND obs_time IS NOT NULL").join(s.select("station_id"), "station_id")
             .select("obs_date", "temperature"))
     bounds = (out.join(hist, hist.obs_date < out.target_date)
