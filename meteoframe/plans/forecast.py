@@ -19,6 +19,7 @@ and ``store_history`` writes one as a table for repeated forecasts.  The history
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,17 +72,13 @@ def read_history(spark, path: str) -> DataFrame:
                              "mean_temperature double").parquet(path)
 
 
-def _timeline(targets: DataFrame) -> DataFrame:
-    """One row: the distinct cutoffs in order, and for each day from the first to the last how many have passed."""
-    cutoffs = targets.agg(F.sort_array(F.collect_set("cutoff_date")).alias("cutoffs"))
-    days = F.sequence(F.try_element_at("cutoffs", F.lit(1)), F.try_element_at("cutoffs", F.lit(-1)))
-    return F.broadcast(cutoffs.withColumn("passed", F.transform(days, lambda d: F.size(F.filter("cutoffs", lambda c: c <= d)))))
-
-
-def _period(date: Column) -> Column:
-    """How many cutoffs of the timeline lie at or before ``date``."""
-    first = F.try_element_at("cutoffs", F.lit(1))
-    return F.when(date < first, 0).otherwise(F.try_element_at("passed", F.datediff(date, first) + 1))
+def _passed(cutoffs: list[dt.date], date: str) -> Column:
+    """How many of the ordered ``cutoffs`` lie at or before a date, looked up by day."""
+    days = range((cutoffs[-1] - cutoffs[0]).days + 1)
+    # One text literal, which Spark turns into an array once; a literal for each day would take seconds to build.
+    counts = ",".join(str(bisect_right(cutoffs, cutoffs[0] + dt.timedelta(day))) for day in days)
+    day = F.datediff(date, F.lit(cutoffs[0]))
+    return F.when(day < 0, 0).otherwise(F.try_element_at(F.split(F.lit(counts), ",").cast("array<int>"), day + 1))
 
 
 def kernel_forecast(history: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS, h_distance_km: float = H_DISTANCE_KM,
@@ -95,15 +92,15 @@ def kernel_forecast(history: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
     the history is empty or its weights sum to zero.
     """
     validate_bandwidths(h_distance_km, h_date, h_time)
-    hours = history.sparkSession.createDataFrame([(int(h),) for h in sorted(set(hours))], "h int")
-    timeline = _timeline(targets)
-    targets = targets.crossJoin(timeline).select(
-        *[F.col(c).alias(f"_key{i}") for i, c in enumerate(key_cols)], F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-        "season_date", F.array_position("cutoffs", F.col("cutoff_date")).alias("cutoff"))
+    hours = F.explode(F.lit(sorted({int(h) for h in hours})))
+    # At most one cutoff for each calendar day.
+    cutoffs = sorted(r[0] for r in targets.select("cutoff_date").distinct().collect() if r[0]) or [EPOCH]
+    targets = targets.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(key_cols)], F.col("latitude").alias("lat"),
+                             F.col("longitude").alias("lon"), "season_date", _passed(cutoffs, "cutoff_date").alias("cutoff"))
 
     # Years between the same two cutoffs fold into one season per station.
-    folded = (history.crossJoin(timeline).where(F.col("obs_date") < F.try_element_at("cutoffs", F.lit(-1)))
-              .select("latitude", "longitude", _period(F.col("obs_date")).alias("period"), season_day(F.col("obs_date")).alias("r"), "hour",
+    folded = (history.where(F.col("obs_date") < F.lit(cutoffs[-1]))
+              .select("latitude", "longitude", _passed(cutoffs, "obs_date").alias("period"), season_day(F.col("obs_date")).alias("r"), "hour",
                       "n_readings", "mean_temperature")
               .groupBy("latitude", "longitude", "period", "r", "hour")
               .agg(F.sum("n_readings").alias("n"), F.sum(F.col("n_readings") * F.col("mean_temperature")).alias("v")))
@@ -119,7 +116,7 @@ def kernel_forecast(history: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
                      F.sum(F.col("kp") * F.col("v")).alias("pv")))
 
     kh = gaussian(clock_hours(F.col("h"), F.col("hour")).cast("double"), h_time)
-    by_hour = (weighted.crossJoin(hours).withColumn("kh", kh).groupBy("lat", "lon", "period", "r", "h")
+    by_hour = (weighted.withColumn("h", hours).withColumn("kh", kh).groupBy("lat", "lon", "period", "r", "h")
                .agg(F.sum("n").alias("n"), F.sum("v").alias("v"),
                     F.sum(F.col("pn") + F.col("kh") * F.col("n")).alias("other_n"),
                     F.sum(F.col("pv") + F.col("kh") * F.col("v")).alias("other_v"),
@@ -132,7 +129,7 @@ def kernel_forecast(history: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
             .agg(F.try_divide(F.sum(F.col("other_v") + F.col("ks") * F.col("v")),
                               F.sum(F.col("other_n") + F.col("ks") * F.col("n"))).alias("prediction_sum"),
                  F.try_divide(F.sum(F.col("ks") * F.col("pv")), F.sum(F.col("ks") * F.col("pn"))).alias("prediction_product")))
-    return (targets.crossJoin(hours).select(*keys, "h").join(sums, [*keys, "h"], "left")
+    return (targets.select(*keys, hours.alias("h")).join(sums, [*keys, "h"], "left")
             .select(*[F.col(k).alias(c) for k, c in zip(keys, key_cols)], F.col("h").alias("hour"), "prediction_sum", "prediction_product"))
 
 
