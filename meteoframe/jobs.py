@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteoframe.deliveries import reports_from_lines
 from meteoframe.plans import forecast as K
 from meteoframe.plans import forecast_scoring as KS
 from meteoframe.plans import loading as LD
@@ -20,6 +21,7 @@ from meteoframe.plans import temperature as T
 from meteoframe.session import new_work_dir
 from meteoframe.sources import lines as L
 from meteoframe.sources import tables
+from meteoframe.sources.reports import REPORT_ORDER as REPORTS
 from meteoframe.streaming import jobs as ST
 from meteoframe.streaming import replay as RP
 from meteoframe.streaming.sources import stored_table_stream
@@ -349,29 +351,38 @@ def bandwidth_selection(spark: SparkSession, root: str) -> DataFrame:
 
 # --- loading raw delivered lines --------------------------------------------------
 
+def _load(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Write one kind's rows and rejected lines to a new folder and return the rows."""
+    path = new_work_dir(spark, f"loaded-{kind}")
+    LD.load_lines(tables.reading_lines(spark, root).where(L.kind_of() == kind), path)
+    return LD.loaded_rows(spark, path, kind)
+
+
 def load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed temperature readings from delivered raw lines that parse."""
-    return L.parse_temperature_lines(tables.reading_lines(spark, root))
+    return _load(spark, root, "temperature-readings")
 
 
 def load_precipitation_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed precipitation readings from delivered raw lines that parse."""
-    return L.parse_precipitation_lines(tables.reading_lines(spark, root))
+    return _load(spark, root, "precipitation-readings")
 
 
 def load_station_lines(spark: SparkSession, root: str) -> DataFrame:
     """Station ids, names and coordinates from delivered registry lines."""
-    return L.parse_station_lines(tables.reading_lines(spark, root))
+    return _load(spark, root, "stations")
 
 
 def load_region_station_lines(spark: SparkSession, root: str) -> DataFrame:
     """Region station ids from delivered list lines, repeats kept."""
-    return L.parse_region_station_lines(tables.reading_lines(spark, root))
+    return _load(spark, root, "region-stations")
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered line that fails its file's rules, with the first reason."""
-    return L.quarantine(tables.reading_lines(spark, root))
+    path = new_work_dir(spark, "loaded-lines")
+    LD.load_lines(tables.reading_lines(spark, root), path)
+    return LD.quarantined_lines(spark, path)
 
 
 def validate_delivered_files(spark: SparkSession, root: str) -> DataFrame:
@@ -379,6 +390,11 @@ def validate_delivered_files(spark: SparkSession, root: str) -> DataFrame:
     return L.validate_files(tables.reading_lines(spark, root))
 
 
+def reports_from_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """All climate reports from delivered raw lines in one run, as one table and as text files."""
+    return reports_from_lines(tables.reading_lines(spark, root), new_work_dir(spark, "delivered-reports"))
+
+
 def incremental_temperature_load(spark: SparkSession, root: str) -> DataFrame:
     """Load all delivered temperature lines into a fresh table, then replay them: nothing is added twice."""
     work = new_work_dir(spark, "incremental-temperature-load")
@@ -447,21 +463,3 @@ def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_extremes_with_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Daily extremes as a watermarked stream consuming the readings in arrival order would leave them."""
     return RP.daily_extremes_with_watermark(tables.temperature_readings(spark, root))
-
-
-# Report order of the jobs written as text reports ('-' = descending).
-REPORTS = {
-    "yearly_max_temperature_station": ["-station_id", "-max_temperature", "year"],
-    "yearly_min_temperature_station": ["-station_id", "-min_temperature", "year"],
-    "yearly_max_temperature": ["-max_temperature", "year"],
-    "yearly_min_temperature": ["-min_temperature", "year"],
-    "monthly_warm_station_count": ["-year", "-month"],
-    "monthly_warm_distinct_readings": ["-n_distinct_readings", "year", "month"],
-    "monthly_warm_reading_count": ["-year", "-month"],
-    "monthly_warm_reading_count_inclusive": ["-n_readings", "year", "month"],
-    "monthly_station_mean_temperature": ["-avg_temperature", "year", "month", "station_id"],
-    "stations_with_readings_in_bands": ["station_id"],
-    "stations_with_maxima_in_bands": ["-station_id"],
-    "regional_monthly_precipitation": ["-avg_precipitation", "year", "month"],
-    "regional_monthly_precipitation_joined": ["-year", "-month"],
-}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from meteoframe.sources import lines as L
@@ -20,25 +21,36 @@ QUARANTINE = StructType([
     StructField("line", StringType()), StructField("reason", StringType()),
 ])
 
-PARSERS = {
-    "temperature-readings": L.parse_temperature_lines,
-    "precipitation-readings": L.parse_precipitation_lines,
-    "stations": L.parse_station_lines,
-    "region-stations": L.parse_region_station_lines,
-}
+PARSED = ("kind string, file_name string, line_no long, reason string, line string, station_id string, obs_date date, obs_time string, "
+          "value double, quality string, station_name string, latitude double, longitude double, part string")
 
 
-def load_lines(lines: DataFrame, kind: str, table_path: str, quarantine_path: str, strict: bool = False) -> None:
-    """Write the parsed rows of one file kind and its rejected lines as two tables.
+def load_lines(lines: DataFrame, path: str, strict: bool = False) -> None:
+    """Parse delivered lines once and write them to ``path``: one part for each kind of file and one for rejected lines.
 
-    In strict mode nothing is written when any file of that kind has a
-    rejected line; the error names the files and their first bad lines.
+    A line delivered twice is stored once.  In strict mode a rejected line fails the load before anything is
+    written; the error names files and lines.  An existing ``path`` fails it too.
     """
-    of_kind = lines.where(L.kind_of() == kind)
+    lines = lines.where(L.kind_of().isin(*L.KINDS))
     if strict:
-        L.require_clean_files(of_kind)
-    PARSERS[kind](of_kind).write.mode("errorifexists").parquet(table_path)
-    L.quarantine(of_kind, kinds=(kind,)).write.mode("errorifexists").parquet(quarantine_path)
+        L.require_clean_files(lines)
+    part = F.when(F.col("reason").isNull(), F.col("kind")).otherwise(F.lit("rejected"))
+    (L.parse(lines).dropDuplicates(list(L.LINE_KEY)).withColumn("part", part)
+     .write.mode("errorifexists").partitionBy("part").parquet(path))
+
+
+def _part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    return spark.read.schema(PARSED).parquet(path).where(F.col("part") == part)
+
+
+def loaded_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The table of one kind of file that ``load_lines`` wrote."""
+    return L.rows_of_kind(_part(spark, path, kind), kind)
+
+
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines that ``load_lines`` wrote, with their reasons."""
+    return L.rejected(_part(spark, path, "rejected"))
 
 
 def incremental_temperature_load(lines: DataFrame, table_path: str, quarantine_path: str) -> None:

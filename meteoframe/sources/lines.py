@@ -35,11 +35,6 @@ def kind_of(file_col: str = "file_name") -> Column:
     return F.substring_index(F.col(file_col), "/", 1)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeated deliveries carry the same text."""
-    return lines.dropDuplicates(list(LINE_KEY))
-
-
 def _field(i: int) -> Column:
     return F.try_element_at(F.col("_f"), F.lit(i))
 
@@ -77,56 +72,71 @@ def rejection_reason(kind: Column) -> Column:
             .when(bad_time, "bad_time").when(bad_value, "bad_value"))
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their kind, split fields and rejection reason (NULL = valid)."""
-    d = with_fields(distinct_lines(lines)).withColumn("kind", kind_of())
-    return d.withColumn("reason", rejection_reason(F.col("kind")))
-
-
 def _null_if_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def parse_readings(lines: DataFrame, kind: str, value_name: str) -> DataFrame:
-    """Valid lines of one reading kind as typed rows keyed by (file_name, line_no)."""
-    c = classify(lines.where(F.col("file_name").startswith(kind + "/"))).where(F.col("reason").isNull())
-    return c.select("file_name", "line_no", _field(1).alias("station_id"), _real_date(_field(2)).alias("obs_date"),
-                    _field(3).alias("obs_time"), _field(4).cast("double").alias(value_name),
-                    _null_if_empty(_field(5)).alias("quality"))
+def parse(lines: DataFrame) -> DataFrame:
+    """Every line with its kind, typed fields and the reason for its rejection (NULL = valid).
+
+    Repeated deliveries stay, so that whole texts needn't be shuffled to find them; only rejected lines keep their text.
+    """
+    kind = F.col("kind")
+    reading, station = kind.isin(*READING_KINDS), kind == "stations"
+    number = lambda i: _field(i).try_cast("double")
+    return (with_fields(lines).withColumn("kind", kind_of()).withColumn("reason", rejection_reason(kind))
+            .select("kind", *LINE_KEY, "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+                    _field(1).alias("station_id"), F.when(reading, _real_date(_field(2))).alias("obs_date"),
+                    F.when(reading, _field(3)).alias("obs_time"), F.when(reading, number(4)).alias("value"),
+                    F.when(reading, _null_if_empty(_field(5))).alias("quality"),
+                    F.when(station, _null_if_empty(_field(2))).alias("station_name"),
+                    F.when(station, number(4)).alias("latitude"), F.when(station, number(5)).alias("longitude")))
+
+
+def rows_of_kind(parsed: DataFrame, kind: str) -> DataFrame:
+    """The valid lines of one kind of file with that kind's columns."""
+    value = {"temperature-readings": "temperature", "precipitation-readings": "precipitation"}.get(kind)
+    columns = {"stations": ["station_name", "latitude", "longitude"], "region-stations": []}.get(
+        kind, ["obs_date", "obs_time", F.col("value").alias(value or "value"), "quality"])
+    return parsed.where((F.col("kind") == kind) & F.col("reason").isNull()).select(*LINE_KEY, "station_id", *columns)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
+
+
+def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
+    """Valid lines of one kind as typed rows, one for each (file_name, line_no)."""
+    return rows_of_kind(parse(lines.where(F.col("file_name").startswith(kind + "/"))), kind).dropDuplicates(list(LINE_KEY))
 
 
 def parse_temperature_lines(lines: DataFrame) -> DataFrame:
-    return parse_readings(lines, "temperature-readings", "temperature")
+    return parse_kind(lines, "temperature-readings")
 
 
 def parse_precipitation_lines(lines: DataFrame) -> DataFrame:
-    return parse_readings(lines, "precipitation-readings", "precipitation")
+    return parse_kind(lines, "precipitation-readings")
 
 
 def parse_station_lines(lines: DataFrame) -> DataFrame:
-    c = classify(lines.where(F.col("file_name").startswith("stations/"))).where(F.col("reason").isNull())
-    return c.select("file_name", "line_no", _field(1).alias("station_id"),
-                    _null_if_empty(_field(2)).alias("station_name"),
-                    _field(4).cast("double").alias("latitude"), _field(5).cast("double").alias("longitude"))
+    return parse_kind(lines, "stations")
 
 
 def parse_region_station_lines(lines: DataFrame) -> DataFrame:
-    c = classify(lines.where(F.col("file_name").startswith("region-stations/"))).where(F.col("reason").isNull())
-    return c.select("file_name", "line_no", _field(1).alias("station_id"))
+    return parse_kind(lines, "region-stations")
 
 
 def quarantine(lines: DataFrame, kinds=KINDS) -> DataFrame:
     """Every invalid distinct line with the raw text and its first failing check."""
-    c = classify(lines.where(kind_of().isin(*kinds)))
-    return c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return rejected(parse(lines.where(kind_of().isin(*kinds)))).dropDuplicates(list(LINE_KEY))
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: distinct, valid, rejected and repeated lines, first bad line, strict-mode result."""
-    per_line = (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")))
-    c = with_fields(per_line).withColumn("reason", rejection_reason(kind_of()))
-    bad = F.col("reason").isNotNull()
-    return (c.groupBy("file_name")
+    bad = F.col("bad")
+    per_line = (parse(lines).groupBy(*LINE_KEY)
+                .agg(F.count(F.lit(1)).alias("copies"), F.max(F.col("reason").isNotNull()).alias("bad")))
+    return (per_line.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(~bad).alias("n_valid"),
                  F.count_if(bad).alias("n_rejected"), F.sum(F.col("copies") - 1).alias("n_repeated"),
                  F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"))
@@ -137,13 +147,10 @@ class RejectedFileError(ValueError):
     """A strict load met files with rejected lines."""
 
 
-def require_clean_files(lines: DataFrame) -> None:
-    """Strict mode: fail naming every file with a rejected line and its first bad line.
-
-    Only the per-file summary of failing files reaches the driver.
-    """
-    bad = validate_files(lines).where(~F.col("strict_ok")).select("file_name", "first_bad_line", "n_rejected")
-    rows = bad.orderBy("file_name").collect()
+def require_clean_files(lines: DataFrame, named: int = 20) -> None:
+    """Strict mode: fail if any file has a rejected line, naming the first ``named`` such files with their first bad line."""
+    bad = validate_files(lines).where(~F.col("strict_ok"))
+    rows = bad.orderBy("file_name").limit(named + 1).collect()
     if rows:
-        detail = "; ".join(f"{r.file_name} (line {r.first_bad_line}, {r.n_rejected} rejected)" for r in rows)
-        raise RejectedFileError(f"rejected lines in {len(rows)} file(s): {detail}")
+        detail = "; ".join(f"{r.file_name} (line {r.first_bad_line}, {r.n_rejected} rejected)" for r in rows[:named])
+        raise RejectedFileError(f"rejected lines: {detail}{'; and more files' if len(rows) > named else ''}")

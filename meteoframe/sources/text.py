@@ -1,72 +1,64 @@
 """Read delivered semicolon text files straight from storage.
 
-Each reader takes a path (file, folder or glob), reads it with
-``spark.read.text`` and applies the same line rules as ``sources.lines``.
-In strict mode (the default) a file with any rejected line fails the read,
-naming the file, the rejection reason and the line's text; otherwise
-rejected lines are skipped.  Extra trailing fields are always accepted.
+Lines get the file's name and their number in it, and follow the rules of
+``sources.lines``.  The readers of single kinds fail by default on a rejected line,
+naming file and line; with ``strict=False`` they skip such lines.
+Extra trailing fields are always accepted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.sources import lines as L
 
-KIND_PREFIX = {
-    "temperature": "temperature-readings",
-    "precipitation": "precipitation-readings",
-    "stations": "stations",
-    "region": "region-stations",
-}
 
+def _numbered(raw: DataFrame, name: Column) -> DataFrame:
+    """Lines as (file_name, line_no, line).
 
-def _raw_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Lines as (file_name, line_no, line) with the file kind as a name prefix.
-
-    ``line_no`` is a unique row id (increasing within each input split), not
-    a line number: numbering lines would need each file read by one task.
+    Spark reads a large file in several splits, so a line's number is its place in
+    its split plus the lines of the splits before it, which are counted first.
     """
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("path"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("line_no"))
-    return raw.select(F.concat(F.lit(KIND_PREFIX[kind] + "/"), F.col("path")).alias("file_name"), "line_no", "line")
+    lines = raw.select(name.alias("file_name"), F.col("_metadata.file_path").alias("path"),
+                       F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"),
+                       F.monotonically_increasing_id().alias("id"))
+    splits = lines.groupBy("path", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("n")
+    splits = splits.select("path", "split", (before - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["path", "split"]).select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
 
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the delivered files in ``folder``, named ``<kind>.csv`` or lying in a folder ``<kind>``.
 
-def _check_strict(lines: DataFrame, kind: str) -> None:
-    bad = (L.classify(lines).where(F.col("reason").isNotNull())
-           .groupBy("file_name").agg(F.min(F.struct("line_no", "reason", "line")).alias("first"),
-                                     F.count(F.lit(1)).alias("n")))
-    rows = bad.collect()
-    if rows:
-        detail = "; ".join(f"{r.file_name.split('/', 1)[1]}: {r.n} rejected, first {r.first.reason} "
-                           f"{r.first.line[:80]!r}" for r in rows)
-        raise L.RejectedFileError(f"{kind} input has rejected lines: {detail}")
+    A kind is one of temperature-readings, precipitation-readings, stations and region-stations; other files are left alone.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(f"{folder.rstrip('/')}/{{{','.join(L.KINDS)}}}*")
+    inside = F.regexp_extract("_metadata.file_path", f"/((?:{'|'.join(L.KINDS)})(?:[.][^/]*)?(?:/.*)?)$", 1)
+    kind = F.regexp_extract(inside, "^[a-z-]+", 0)
+    return _numbered(raw, F.when(inside.contains("/"), inside).otherwise(F.concat(kind, F.lit("/"), inside)))
 
 
 def _read(spark: SparkSession, path: str, kind: str, strict: bool) -> DataFrame:
-    lines = _raw_lines(spark, path, kind)
+    lines = _numbered(spark.read.text(path), F.concat(F.lit(kind + "/"), F.col("_metadata.file_path")))
     if strict:
-        _check_strict(lines, kind)
-    return lines
+        L.require_clean_files(lines)
+    return L.parse_kind(lines, kind).drop(*L.LINE_KEY)
 
 
 def read_temperatures(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """``station;YYYY-MM-DD;HH:MM:SS;value[;quality...]`` lines as typed temperature readings."""
-    parsed = L.parse_temperature_lines(_read(spark, path, "temperature", strict))
-    return parsed.select("station_id", "obs_date", "obs_time", "temperature", "quality")
+    return _read(spark, path, "temperature-readings", strict)
 
 
 def read_precipitation(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    parsed = L.parse_precipitation_lines(_read(spark, path, "precipitation", strict))
-    return parsed.select("station_id", "obs_date", "obs_time", "precipitation", "quality")
+    return _read(spark, path, "precipitation-readings", strict)
 
 
 def read_stations(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    parsed = L.parse_station_lines(_read(spark, path, "stations", strict))
-    return parsed.select("station_id", "station_name", "latitude", "longitude")
+    return _read(spark, path, "stations", strict)
 
 
 def read_region_stations(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    return L.parse_region_station_lines(_read(spark, path, "region", strict)).select("station_id")
+    return _read(spark, path, "region-stations", strict)
