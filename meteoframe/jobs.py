@@ -461,5 +461,14 @@ def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_extremes_with_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Daily extremes as a watermarked stream consuming the readings in arrival order would leave them."""
-    return RP.daily_extremes_with_watermark(tables.temperature_readings(spark, root))
+    """Daily extremes from a stream in order of arrival, without readings that come after their day has closed."""
+    w = new_work_dir(spark, "stream-daily-extremes")
+    return ST.daily_extremes_with_watermark(stored_table_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/late",
+                                            f"{w}/checkpoint")
+
+
+def stream_station_day_counts_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each station-day is, emitted once when the day has closed."""
+    w = new_work_dir(spark, "stream-station-days")
+    return ST.station_day_counts_with_watermark(stored_table_stream(spark, root, "temperature_readings"), f"{w}/out", f"{w}/late",
+                                                f"{w}/checkpoint")

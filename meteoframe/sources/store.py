@@ -111,15 +111,17 @@ def publish_snapshot(df: DataFrame, table: str, version: int) -> bool:
     return append_new_rows(df, table, None, df.schema, batch_name=f"{version:012d}")
 
 
-def read_latest_snapshot(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """The newest published version of a snapshot table.
+def read_latest_snapshot(spark: SparkSession, table: str, schema=None, before: int | None = None) -> DataFrame:
+    """The newest published version of a snapshot table, or the newest one below version ``before``.
 
-    Before any version is published the result is empty with ``schema``.
+    Without such a version the result is empty with ``schema``.
     """
     fs, p, _ = _fs(spark, table)
     names = []
     if fs.exists(p):
         names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch="))
+        if before is not None:
+            names = [n for n in names if n < f"batch={before:012d}"]
     if not names:
         if schema is None:
             raise FileNotFoundError(f"no published snapshot in {table}")

@@ -6,6 +6,8 @@ That watermark is a prefix maximum over arrival time.  It is computed in
 parallel: the maximum per hour of arrival, a running maximum over those
 hourly values (one row per hour, bounded by the calendar), and a running
 maximum within each hour.  No step holds more than one hour of arrivals.
+
+Use it to rebuild the stream's result from stored readings.
 """
 
 from __future__ import annotations
@@ -64,6 +66,16 @@ WHERE wm IS NULL OR CAST(obs_date + INTERVAL 1 DAY AS TIMESTAMP) > wm
 GROUP BY 1, 2
 """
 
+STATION_DAY_COUNTS_WITH_WATERMARK_SQL = """
+WITH v AS (SELECT * FROM temperature_readings WHERE temperature IS NOT NULL),
+days AS (SELECT DISTINCT obs_date FROM v),
+arrivals AS (SELECT obs_date, min(received_at) AS first_arrival FROM v GROUP BY obs_date),
+closing AS (SELECT d.obs_date, min(a.first_arrival) AS closed_at FROM days d JOIN arrivals a ON a.obs_date >= d.obs_date + 3 GROUP BY d.obs_date),
+c AS (SELECT v.station_id, v.obs_date, count(*) AS n, count(DISTINCT substr(obs_time, 1, 2)) AS h
+      FROM v JOIN closing ON v.obs_date = closing.obs_date AND v.received_at <= closing.closed_at GROUP BY ALL)
+SELECT station_id, obs_date, CAST(n AS BIGINT) AS n_readings, CAST(h AS BIGINT) AS observed_hours, h / 24.0 AS completeness FROM c
+"""
+
 YEARLY_EXTREMES_SQL = """
 WITH r AS (SELECT CAST(year(obs_date) AS INTEGER) AS year, station_id, temperature FROM temperature_readings
            WHERE temperature IS NOT NULL AND obs_date BETWEEN DATE '1950-01-01' AND DATE '2014-12-31'),

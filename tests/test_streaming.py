@@ -27,6 +27,7 @@ CASES = {
     "stream_latest_readings": Q.LATEST_CORRECTED_READINGS_SQL,
     "stream_load_temperature_lines": LD.LOAD_TEMPERATURE_LINES_SQL,
     "stream_daily_extremes_with_watermark": RP.DAILY_EXTREMES_WITH_WATERMARK_SQL,
+    "stream_station_day_counts_with_watermark": RP.STATION_DAY_COUNTS_WITH_WATERMARK_SQL,
 }
 
 
@@ -134,3 +135,27 @@ def test_report_stream_over_an_empty_inbox_is_empty(spark):
                              os.path.join(work, "cp"))
     assert out.count() == 0
     assert out.columns == ["year", "max_temperature", "max_station_id", "min_temperature", "min_station_id"]
+
+
+@pytest.mark.parametrize("files", [5, 11])
+def test_closed_days_depend_on_neither_batches_nor_restarts(spark, odd, files):
+    t = tables.temperature_readings(spark, odd).where("station_id < '7' AND obs_date >= '2005-01-01'")
+    work = tempfile.mkdtemp(prefix="station-days-", dir="/tmp")
+    inbox, out, late, cp = (os.path.join(work, x) for x in ("inbox", "out", "late", "cp"))
+    os.makedirs(inbox)
+    limits = [None, *t.select(F.percentile_approx("received_at", [i / files for i in range(1, files)], 10000)).first()[0], None]
+    results = []
+    for i, (low, high) in enumerate(zip(limits, limits[1:])):
+        part = t if low is None else t.where(F.col("received_at") > low)
+        _deliver(part if high is None else part.where(F.col("received_at") <= high), inbox, 1, f"r{i:03d}")
+        os.utime(os.path.join(inbox, f"r{i:03d}-0.parquet"), (1_000_000 + i, 1_000_000 + i))
+        if i % 4 == 2 or high is None:  # stop after some files and go on from the checkpoint
+            stream = table_stream(spark, inbox, "temperature_readings", max_files_per_trigger=1)
+            results.append(rows_of(ST.station_day_counts_with_watermark(stream, out, late, cp)))
+    whole = tempfile.mkdtemp(prefix="station-days-once-", dir="/tmp")
+    once = ST.station_day_counts_with_watermark(table_stream(spark, inbox, "temperature_readings"), f"{whole}/out", f"{whole}/late", f"{whole}/cp")
+    assert_same_rows(results[-1], rows_of(once))
+    for earlier, later in zip(results, results[1:]):
+        assert set(earlier) < set(later)
+    dropped = [spark.read.parquet(f"{x}/batch=*") for x in (late, f"{whole}/late")]
+    assert dropped[0].count() == dropped[1].count() > 0
