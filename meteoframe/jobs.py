@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoframe.deliveries import reports_from_lines
+from meteoframe.plans import climate as C
 from meteoframe.plans import forecast as K
 from meteoframe.plans import forecast_scoring as KS
 from meteoframe.plans import loading as LD
@@ -18,7 +19,7 @@ from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
 from meteoframe.plans import stations as S
 from meteoframe.plans import temperature as T
-from meteoframe.session import new_work_dir
+from meteoframe.session import new_work_dir, written_table
 from meteoframe.sources import lines as L
 from meteoframe.sources import tables
 from meteoframe.sources.reports import REPORT_ORDER as REPORTS
@@ -173,6 +174,11 @@ def monthly_station_precipitation_totals(spark: SparkSession, root: str) -> Data
     return P.monthly_station_precipitation_totals(tables.precipitation_readings(spark, root))
 
 
+def station_monthly_precipitation_normals(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's mean precipitation per calendar month from 1961 to 1990, stored as a table."""
+    return written_table(P.station_monthly_precipitation_normals(tables.precipitation_readings(spark, root)), "precipitation-normals")
+
+
 def monthly_precipitation_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly station totals against the station's 1961-1990 normal for the month."""
     return P.monthly_precipitation_anomaly(tables.precipitation_readings(spark, root))
@@ -268,8 +274,10 @@ def deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_corrected_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The most recently received version of each reading."""
-    return Q.latest_corrected_readings(tables.temperature_readings(spark, root))
+    """Readings merged into a curated table that holds the most recently received version of each."""
+    table = f"{new_work_dir(spark, 'corrected-readings')}/table"
+    ST.merge_readings(tables.temperature_readings(spark, root), table, "first")
+    return ST.current_readings(spark, table)
 
 
 def sample_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -282,6 +290,20 @@ def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_heavy_stations(tables.temperature_readings(spark, root))
 
 
+# --- curated climate ---------------------------------------------------------------
+
+def curated_daily_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperature and precipitation of registered stations, without repeats, superseded and implausible readings."""
+    return C.curate_daily_climate(tables.temperature_readings(spark, root), tables.precipitation_readings(spark, root),
+                                  tables.stations(spark, root), new_work_dir(spark, "daily-climate"))
+
+
+def snow_and_rain_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly precipitation of each station, split into snow and rain by the temperature shortly before."""
+    return C.snow_and_rain_totals(tables.temperature_readings(spark, root), tables.precipitation_readings(spark, root),
+                                  tables.stations(spark, root))
+
+
 # --- forecasts -------------------------------------------------------------------
 
 # ``history`` names a table that forecast_history_table wrote; without it the forecast reads the readings and stations.

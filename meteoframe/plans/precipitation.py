@@ -31,8 +31,8 @@ def monthly_station_precipitation_totals(p: DataFrame) -> DataFrame:
 def regional_precipitation_ranked(p: DataFrame, region: DataFrame, years=PRECIPITATION_YEARS) -> DataFrame:
     """Mean over listed stations of their monthly totals; a repeated listing counts once.
 
-    The region list is de-duplicated and broadcast after a size check, so the
-    readings are filtered map-side with no shuffle before the first aggregate.
+    A short region list is broadcast by Spark, which then filters the readings
+    with no shuffle before the first aggregate.
     """
     kept = in_years(_valid(semi_join_ids(p, region)), *years).select(
         F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "station_id", "precipitation")
@@ -108,6 +108,18 @@ def monthly_precipitation_anomaly(p: DataFrame, normal_years=(1961, 1990)) -> Da
                     F.try_divide(F.col("total_precipitation"), F.col("normal")).alias("ratio"))
 
 
+def station_monthly_precipitation_normals(p: DataFrame, normal_years=(1961, 1990)) -> DataFrame:
+    """Each station's mean monthly total per calendar month, over the ``normal_years`` that have one."""
+    totals = monthly_station_precipitation_totals(in_years(p, *normal_years))
+    return totals.groupBy("station_id", "month").agg(F.avg("total_precipitation").alias("normal_precipitation"), F.count(F.lit(1)).alias("n_years"))
+
+
+STATION_MONTHLY_PRECIPITATION_NORMALS_SQL = """
+WITH m AS (SELECT station_id, year(obs_date) AS year, CAST(month(obs_date) AS INTEGER) AS month, sum(precipitation) AS total FROM precipitation_readings
+           WHERE precipitation IS NOT NULL AND obs_date BETWEEN DATE '1961-01-01' AND DATE '1990-12-31' GROUP BY ALL)
+SELECT station_id, month, avg(total) AS normal_precipitation, CAST(count(*) AS BIGINT) AS n_years FROM m GROUP BY station_id, month
+"""
+
 _P_YEARS = "precipitation IS NOT NULL AND obs_date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'"
 
 REGIONAL_MONTHLY_PRECIPITATION_SQL = f"""

@@ -129,6 +129,37 @@ def read_latest_snapshot(spark: SparkSession, table: str, schema=None, before: i
     return spark.read.parquet(f"{table}/{names[-1]}")
 
 
+def _published_versions(spark: SparkSession, path: str) -> list[str]:
+    fs, p, _ = _fs(spark, f"{path}/published")
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def publish_tables(tables: dict[str, DataFrame], path: str) -> None:
+    """Replace several tables under ``path`` together.
+
+    The tables are written to a new folder, and one small file that names it then makes them the current ones, so readers
+    always find tables of the same run.  When two runs publish at once, one of them fails.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = f"{int((_published_versions(spark, path) or ['0'])[-1]) + 1:012d}"
+    folder = f"{version}-{uuid.uuid4().hex[:8]}"
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{path}/versions/{folder}/{name}")
+    fs, marker, jvm = _fs(spark, f"{path}/published/{version}")
+    out = fs.create(marker, False)
+    out.write(bytearray(folder.encode()))
+    out.close()
+
+
+def published_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table that ``publish_tables`` wrote last."""
+    versions = _published_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no published tables in {path}")
+    folder = spark.read.text(f"{path}/published/{versions[-1]}").first()[0]
+    return spark.read.parquet(f"{path}/versions/{folder}/{name}")
+
+
 def write_partitioned_by_month(df: DataFrame, path: str, date_col: str = "obs_date") -> None:
     """Write ``df`` partitioned by year and month, replacing only the partitions it contains.
 
