@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoframe.deliveries import reports_from_lines
 from meteoframe.plans import climate as C
 from meteoframe.plans import forecast as K
+from meteoframe.plans import forecast_model as M
 from meteoframe.plans import forecast_scoring as KS
 from meteoframe.plans import loading as LD
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
+from meteoframe.plans import series as SE
 from meteoframe.plans import stations as S
 from meteoframe.plans import temperature as T
 from meteoframe.session import new_work_dir, written_table
@@ -304,6 +306,21 @@ def snow_and_rain_totals(spark: SparkSession, root: str) -> DataFrame:
                                   tables.stations(spark, root))
 
 
+def warm_days_and_cold_nights(spark: SparkSession, root: str) -> DataFrame:
+    """Days per station and year that are unusually warm or cold for the place and season."""
+    return C.warm_days_and_cold_nights(tables.temperature_readings(spark, root), tables.stations(spark, root))
+
+
+def filled_daily_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """An unbroken daily series for every station, with missing days estimated from the others."""
+    return SE.filled_daily_temperature(tables.temperature_readings(spark, root), tables.stations(spark, root))
+
+
+def station_temperature_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The year in which each station's temperatures most likely shifted against its surroundings."""
+    return SE.station_temperature_breaks(tables.temperature_readings(spark, root), tables.stations(spark, root))
+
+
 # --- forecasts -------------------------------------------------------------------
 
 # ``history`` names a table that forecast_history_table wrote; without it the forecast reads the readings and stations.
@@ -371,6 +388,17 @@ def bandwidth_selection(spark: SparkSession, root: str) -> DataFrame:
     return KS.bandwidth_selection(tables.temperature_readings(spark, root), tables.stations(spark, root))
 
 
+def trained_temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every 2014 reading with the forecast of a model trained once on earlier readings and saved."""
+    return M.trained_temperature_forecast(tables.temperature_readings(spark, root), tables.stations(spark, root),
+                                          new_work_dir(spark, "temperature-model"))
+
+
+def forecast_model_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute error of the trained model on 2014 beside those of both kernel forecasts."""
+    return M.model_errors(tables.temperature_readings(spark, root), tables.stations(spark, root), new_work_dir(spark, "temperature-model"))
+
+
 # --- loading raw delivered lines --------------------------------------------------
 
 def _load(spark: SparkSession, root: str, kind: str) -> DataFrame:

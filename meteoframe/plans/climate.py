@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteoframe.session import written_table
 from meteoframe.sources.store import publish_tables, published_table
 
 # Plausible values, both ends included.
@@ -14,17 +17,19 @@ PRECIPITATION_RANGE = (0.0, float("inf"))
 MAX_HOURS_BACK = 6
 
 
-def checked_readings(t: DataFrame, p: DataFrame, stations: DataFrame) -> DataFrame:
-    """Readings of both tables as ``kind`` and ``value``, with the ``reason`` that rules one out (NULL = accepted)."""
+def checked_readings(t: DataFrame, p: DataFrame | None, stations: DataFrame) -> DataFrame:
+    """Readings of both tables, or of the first alone, as ``kind`` and ``value``, with the ``reason`` that rules one out (NULL = accepted)."""
     def of(df: DataFrame, kind: str, plausible: tuple[float, float]) -> DataFrame:
         value = F.col(kind)
         return df.select(F.lit(kind).alias("kind"), "station_id", "obs_date", "obs_time", value.alias("value"), "quality", "received_at",
                          (value.between(*plausible) & ~F.isnan(value)).alias("plausible"))
-    both = of(t, "temperature", TEMPERATURE_RANGE).unionByName(of(p, "precipitation", PRECIPITATION_RANGE))
+    readings = of(t, "temperature", TEMPERATURE_RANGE)
+    if p is not None:
+        readings = readings.unionByName(of(p, "precipitation", PRECIPITATION_RANGE))
     known = stations.select("station_id", F.lit(True).alias("registered")).distinct()
     reason = (F.when(F.col("obs_time").isNull(), "no_time").when(F.col("value").isNull(), "no_value")
               .when(F.col("registered").isNull(), "unknown_station").when(~F.col("plausible"), "implausible_value"))
-    return both.join(known, "station_id", "left").withColumn("reason", reason).drop("registered", "plausible")
+    return readings.join(known, "station_id", "left").withColumn("reason", reason).drop("registered", "plausible")
 
 
 def counting_readings(checked: DataFrame) -> DataFrame:
@@ -89,6 +94,32 @@ def snow_and_rain_totals(t: DataFrame, p: DataFrame, stations: DataFrame, hours_
                  total(F.col("temperature").isNull()).alias("undecided")))
 
 
+def warm_days_and_cold_nights(t: DataFrame, stations: DataFrame, base_years=(1961, 1990), reach: int = 2, least: int = 10) -> DataFrame:
+    """Per station and year the days warmer or colder than nine tenths of the days around their date in ``base_years``.
+
+    Every base day is counted for the dates at most ``reach`` days from it, so a date's base holds a few values for each
+    base year and its limits are exact.  29 February has the base of the day before.  Dates with fewer than ``least`` base days aren't judged.
+    """
+    days = written_table(daily_climate(counting_readings(checked_readings(t, None, stations)))
+                         .select("station_id", "obs_date", "max_temperature", "min_temperature"), "station-days")
+    centre = F.explode(F.sequence(F.date_sub("obs_date", reach), F.date_add("obs_date", reach))).alias("centre")
+    around = F.lit(dt.date(base_years[0], 1, 1) - dt.timedelta(reach)), F.lit(dt.date(base_years[1], 12, 31) + dt.timedelta(reach))
+
+    def date_of_year(date: str) -> Column:
+        return F.date_format(date, "MM-dd")
+    n = F.size("maxima")
+    base = (days.where(F.col("obs_date").between(*around)).select("station_id", "max_temperature", "min_temperature", centre)
+            .where(F.year("centre").between(*base_years)).groupBy("station_id", date_of_year("centre").alias("date"))
+            .agg(F.sort_array(F.collect_list("max_temperature")).alias("maxima"), F.sort_array(F.collect_list("min_temperature")).alias("minima"))
+            .where(n >= least)
+            .select("station_id", "date", F.element_at("maxima", ((n * 9 + 9) / 10).cast("int")).alias("warm"),
+                    F.element_at("minima", ((n + 9) / 10).cast("int")).alias("cold")))
+    date = F.when(date_of_year("obs_date") == "02-29", "02-28").otherwise(date_of_year("obs_date"))
+    return (days.withColumn("date", date).join(base, ["station_id", "date"], "left").groupBy("station_id", F.year("obs_date").alias("year"))
+            .agg(F.count("warm").alias("judged_days"), F.count_if(F.col("max_temperature") > F.col("warm")).alias("warm_days"),
+                 F.count_if(F.col("min_temperature") < F.col("cold")).alias("cold_nights")))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 
 _COUNTING_SQL = """
@@ -118,3 +149,15 @@ SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date)
        sum(CASE WHEN temperature IS NULL THEN precipitation ELSE 0 END) AS undecided
 FROM c GROUP BY 1, 2, 3
 """
+
+WARM_DAYS_AND_COLD_NIGHTS_SQL = _COUNTING_SQL + """,
+d AS (SELECT station_id, obs_date, max(temperature) AS mx, min(temperature) AS mn,
+             CASE WHEN strftime(obs_date, '%m-%d') = '02-29' THEN '02-28' ELSE strftime(obs_date, '%m-%d') END AS md FROM t GROUP BY ALL),
+c AS (SELECT DISTINCT station_id, md, y, CAST(y || '-' || md AS DATE) AS centre FROM d, range(1961, 1991) r(y)),
+b AS (SELECT c.station_id, c.md, count(*) AS n, list_sort(list(mx)) AS maxima, list_sort(list(mn)) AS minima
+      FROM c JOIN d ON c.station_id = d.station_id AND d.obs_date BETWEEN c.centre - 2 AND c.centre + 2 GROUP BY ALL HAVING count(*) >= 10)
+SELECT d.station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(count(b.n) AS BIGINT) AS judged_days,
+       CAST(count(*) FILTER (mx > maxima[CAST((9 * n + 9) // 10 AS INTEGER)]) AS BIGINT) AS warm_days,
+       CAST(count(*) FILTER (mn < minima[CAST((n + 9) // 10 AS INTEGER)]) AS BIGINT) AS cold_nights
+FROM d LEFT JOIN b ON d.station_id = b.station_id AND d.md = b.md GROUP BY 1, 2
+"""

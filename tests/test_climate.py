@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from meteoframe import jobs
 from meteoframe.plans import climate as C
 from meteoframe.plans import precipitation as P
+from meteoframe.plans import series as SE
 from meteoframe.sources import store, tables
 from tests.helpers import assert_same_as_sql, assert_same_rows, rows_of
 
 CASES = {
     "curated_daily_climate": C.CURATED_DAILY_CLIMATE_SQL,
     "snow_and_rain_totals": C.SNOW_AND_RAIN_TOTALS_SQL,
+    "warm_days_and_cold_nights": C.WARM_DAYS_AND_COLD_NIGHTS_SQL,
+    "filled_daily_temperature": SE.FILLED_DAILY_TEMPERATURE_SQL,
+    "station_temperature_breaks": SE.STATION_TEMPERATURE_BREAKS_SQL,
     "station_monthly_precipitation_normals": P.STATION_MONTHLY_PRECIPITATION_NORMALS_SQL,
 }
 
