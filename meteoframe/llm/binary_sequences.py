@@ -92,26 +92,27 @@ def pack_binary(docs: DataFrame, vocabulary: str | None = None, length: int = LE
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, next_id = encoder(), TaskContext.get().partitionId() << 40
         pool: list[tuple] = []
-        size = 0
+        size, doc_type = 0, pa.int64()
         for batch in batches:
+            doc_type = batch.column("doc_id").type
             for part in slices(batch):
                 for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                     ids = enc.encode(text)
                     pool.append((doc, ids))
                     size += len(ids) // enc.dtype.itemsize
                     if size >= POOL_TOKENS:
-                        for out in _sequences(pool, enc, length, next_id):
+                        for out in _sequences(pool, enc, length, next_id, doc_type):
                             next_id += out.num_rows
                             yield out
                         pool, size = [], 0
-        for out in _sequences(pool, enc, length, next_id):
+        for out in _sequences(pool, enc, length, next_id, doc_type):
             yield out
     return docs.select("doc_id", "text").mapInArrow(
         pack, f"sequence_id long, n_tokens int, doc_ids array<{dict(docs.dtypes)['doc_id']}>, "
               "cumulative_lengths array<int>, positions array<long>, ids binary")
 
 
-def _sequences(pool: list[tuple], enc: Encoder, length: int, next_id: int,
+def _sequences(pool: list[tuple], enc: Encoder, length: int, next_id: int, doc_type: pa.DataType,
                rows_per_batch: int = 2000) -> Iterator[pa.RecordBatch]:
     width = enc.dtype.itemsize
     pieces = [(doc, at // width, ids[at:at + length * width])
@@ -123,7 +124,7 @@ def _sequences(pool: list[tuple], enc: Encoder, length: int, next_id: int,
         yield pa.record_batch({
             "sequence_id": pa.array(range(next_id + first, next_id + first + len(chosen)), pa.int64()),
             "n_tokens": pa.array([x[-1] for x in ends], pa.int32()),
-            "doc_ids": pa.array([[doc for doc, _, _ in row] for row in chosen], pa.list_(pa.int64())),
+            "doc_ids": pa.array([[doc for doc, _, _ in row] for row in chosen], pa.list_(doc_type)),
             "cumulative_lengths": pa.array(ends, pa.list_(pa.int32())),
             "positions": pa.array([[at for _, at, _ in row] for row in chosen], pa.list_(pa.int64())),
             "ids": pa.array([b"".join(ids for _, _, ids in row).ljust(length * width, b"\0") for row in chosen],

@@ -128,8 +128,9 @@ def live_texts(docs: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame
                                          F.lit(1).cast("long").alias("group_size"), F.lit(gone).alias("withdrawn"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        live, keep, size = CuckooIndex(), [], []
+        live, keep, size, ids = CuckooIndex(), [], [], None
         for batch in batches:
+            ids = batch.column("keep_id").type
             for digest, doc, n, gone in zip(*(column.to_pylist() for column in batch.columns)):
                 if gone:
                     live.delete(digest)
@@ -150,7 +151,7 @@ def live_texts(docs: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame
             part = there[first:first + 10_000]
             yield pa.record_batch({
                 "text_sha256": pa.array([live.keys[i] for i in part], pa.binary()),
-                "keep_id": pa.array([keep[i] for i in part], pa.int64()),
+                "keep_id": pa.array([keep[i] for i in part], ids),
                 "group_size": pa.array([size[i] for i in part], pa.int64()),
                 "withdrawn": pa.array([False] * len(part))})
     combined = entries(docs, False).mapInArrow(index, schema)

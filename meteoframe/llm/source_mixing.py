@@ -102,12 +102,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     plan = (mixing_plan(docs, **options).where("times > 0")
             .select(F.xxhash64("doc_id", "source", "size").alias("_row"), "times", "finish_time",
                     (F.col("source_size") / F.col("target")).alias("_lap")).dropDuplicates(["_row"]))
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "source", word_count(F.col("text"))))
+    return (docs.select(F.xxhash64("doc_id", "source", word_count(F.col("text"))).alias("_row"), F.struct(*docs.columns).alias("given"))
             .join(plan, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
             .withColumn("_time", F.col("finish_time") + F.col("_copy") * F.col("_lap"))
             .repartitionByRange("_time").sortWithinPartitions("_time")
-            .select(*docs.columns))
+            .select("given.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

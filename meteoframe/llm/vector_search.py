@@ -75,7 +75,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.sqrt((scaled ** 2).sum(axis=1, keepdims=True))).astype(np.float32)
 
 
+def _near_one(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled by a power of two, which rounds nothing, so that their squares neither overflow nor vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
+
+
 def _cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    query, vectors = _near_one(query), _near_one(vectors)
     return (vectors * query).sum(axis=1) / (np.sqrt((vectors ** 2).sum(axis=1)) * np.sqrt((query ** 2).sum()))
 
 

@@ -41,7 +41,9 @@ ROWS = made_up_documents()
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame(ROWS, SCHEMA).repartition(3).cache()
+    rows = spark.createDataFrame(ROWS, SCHEMA).repartition(3).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -312,3 +314,37 @@ def test_smallest_ids_of_scaled_vectors_are_nearest(spark):
     table = spark.createDataFrame([(i, (vector * 2.0 ** i).tolist()) for i in range(60)], "vec_id long, embedding array<double>")
     got = vector_search.nearest(vector_search.build_index(table, 5), table.where("vec_id = 30"), 5).collect()
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank)] == [0, 1, 2, 3, 4]
+
+
+CLASHING = "doc long, removed string, times int, finish_time string, size int, target string, row int, given int, pos int, line string"
+
+
+def test_any_other_columns_come_through(spark):
+    other = (7, "r", 3, "f", 1, "t", 5, 6, 8, "l")
+    rows = [(i, f"a first line\nand a text of its own number {i}", "ab"[i % 2], *other) for i in range(20)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {CLASHING}")
+    for kept in (line_dedup.without_repeated_lines(docs), source_mixing.mixed_documents(docs)):
+        assert kept.columns == docs.columns
+        assert {tuple(r)[3:] for r in kept.collect()} == {other}
+
+
+def test_the_mix_repeats_documents_as_planned(docs):
+    sized = Counter((r[0], r[3], len(WORD.findall(r[1] or ""))) for r in ROWS)
+    planned = Counter({(r.doc_id, r.source, r.size): r.times * sized[r.doc_id, r.source, r.size]
+                       for r in source_mixing.mixing_plan(docs).where("times > 0").collect()})
+    mixed = source_mixing.mixed_documents(docs).collect()
+    assert Counter((r.doc_id, r.source, len(WORD.findall(r.text))) for r in mixed) == planned
+    assert {(r.doc_id, r.text) for r in mixed} <= {r[:2] for r in ROWS}
+
+
+def test_documents_may_have_text_ids(spark):
+    docs = spark.createDataFrame([("a", "same"), ("b", "same"), ("c", None)], "doc_id string, text string")
+    assert {(r.doc_id, r.keep_id) for r in exact_dedup.exact_duplicates(docs).collect()} == {("a", "b"), ("b", "b"), ("c", "c")}
+    assert sorted(i for r in binary_sequences.pack_binary(docs).collect() for i in r.doc_ids) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("size", [1e200, 1e-170])
+def test_scores_of_very_large_and_small_vectors(spark, size):
+    table = spark.createDataFrame([(0, [size, 0.0]), (1, [3 * size, 4 * size]), (2, [-1.0, 0.0])], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(vector_search.build_index(table, 2), table.where("vec_id = 0"), 2).orderBy("rank").collect()
+    assert [(r.vec_id, round(r.score, 12)) for r in got] == [(1, 0.6), (2, -1.0)]
