@@ -18,8 +18,3 @@ def at_least(col: str, threshold: float) -> Column:
 def in_band(col: str, low: float, high: float) -> Column:
     """Inside the closed range [low, high]; NULL lies outside every band."""
     return F.coalesce(F.col(col).between(low, high), F.lit(False))
-
-
-def flag_above(col: str, threshold: float) -> Column:
-    """1 where the value is strictly above ``threshold``, else 0."""
-    return F.when(above(col, threshold), 1).otherwise(0)

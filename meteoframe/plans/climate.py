@@ -122,7 +122,7 @@ def warm_days_and_cold_nights(t: DataFrame, stations: DataFrame, base_years=(196
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 
-_COUNTING_SQL = """
+COUNTING_READINGS_SQL = """
 WITH t AS (SELECT station_id, obs_date, obs_time, temperature, received_at FROM temperature_readings
            WHERE obs_time IS NOT NULL AND temperature BETWEEN -60 AND 60 AND NOT isnan(temperature) AND station_id IN (SELECT station_id FROM stations)
            QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, obs_time ORDER BY received_at DESC, temperature DESC) = 1),
@@ -131,7 +131,7 @@ p AS (SELECT station_id, obs_date, obs_time, precipitation, received_at FROM pre
       QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, obs_time ORDER BY received_at DESC, precipitation DESC) = 1)
 """
 
-CURATED_DAILY_CLIMATE_SQL = _COUNTING_SQL + """,
+CURATED_DAILY_CLIMATE_SQL = COUNTING_READINGS_SQL + """,
 dt AS (SELECT station_id, obs_date, max(temperature) AS mx, min(temperature) AS mn, count(*) AS n FROM t GROUP BY ALL),
 dp AS (SELECT station_id, obs_date, sum(precipitation) AS total, count(*) AS n FROM p GROUP BY ALL)
 SELECT station_id, obs_date, mx AS max_temperature, mn AS min_temperature, (mx + mn) / 2 AS midrange, CAST(coalesce(dt.n, 0) AS BIGINT) AS n_temperature,
@@ -139,7 +139,7 @@ SELECT station_id, obs_date, mx AS max_temperature, mn AS min_temperature, (mx +
 FROM dt FULL JOIN dp USING (station_id, obs_date)
 """
 
-SNOW_AND_RAIN_TOTALS_SQL = _COUNTING_SQL + """,
+SNOW_AND_RAIN_TOTALS_SQL = COUNTING_READINGS_SQL + """,
 a AS (SELECT station_id, obs_date + CAST(obs_time AS TIME) AS at, temperature FROM t),
 b AS (SELECT station_id, obs_date, obs_date + CAST(obs_time AS TIME) AS at, precipitation FROM p),
 c AS (SELECT b.station_id, obs_date, precipitation, CASE WHEN b.at - a.at <= INTERVAL 6 HOURS THEN temperature END AS temperature
@@ -150,7 +150,7 @@ SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date)
 FROM c GROUP BY 1, 2, 3
 """
 
-WARM_DAYS_AND_COLD_NIGHTS_SQL = _COUNTING_SQL + """,
+WARM_DAYS_AND_COLD_NIGHTS_SQL = COUNTING_READINGS_SQL + """,
 d AS (SELECT station_id, obs_date, max(temperature) AS mx, min(temperature) AS mn,
              CASE WHEN strftime(obs_date, '%m-%d') = '02-29' THEN '02-28' ELSE strftime(obs_date, '%m-%d') END AS md FROM t GROUP BY ALL),
 c AS (SELECT DISTINCT station_id, md, y, CAST(y || '-' || md AS DATE) AS centre FROM d, range(1961, 1991) r(y)),

@@ -16,8 +16,8 @@ def outlier_readings(t: DataFrame, sigmas: float = 4.0, min_rows: int = 30) -> D
     """Readings more than ``sigmas`` population standard deviations from their station-month mean.
 
     Statistics are a hash aggregate per (station, calendar month) - a table
-    bounded by stations x 12 - broadcast back after a size check.  This keeps
-    a busy station's rows spread over all tasks instead of one window task.
+    bounded by stations x 12 - joined back.  Spark broadcasts it while it is small,
+    which keeps a busy station's rows spread over all tasks instead of one window task.
     """
     v = t.where(F.col("temperature").isNotNull()).withColumn("cal_month", F.month("obs_date"))
     stats = (v.groupBy("station_id", "cal_month")

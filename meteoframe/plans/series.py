@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.geo import haversine_km_array
-from meteoframe.plans.climate import _COUNTING_SQL, checked_readings, counting_readings, daily_climate
+from meteoframe.plans.climate import COUNTING_READINGS_SQL, checked_readings, counting_readings, daily_climate
 from meteoframe.session import written_table
 
 H_DISTANCE_KM = 100.0
@@ -84,7 +84,7 @@ def station_temperature_breaks(t: DataFrame, stations: DataFrame, least_years: i
                     F.col("best.n").alias("n_years")))
 
 
-_FILLED_SQL = _COUNTING_SQL + """,
+_FILLED_SQL = COUNTING_READINGS_SQL + """,
 d AS (SELECT station_id, obs_date, (max(temperature) + min(temperature)) / 2 AS v FROM t GROUP BY ALL),
 m AS (SELECT station_id, month(obs_date) AS m, avg(v) AS normal FROM d GROUP BY ALL),
 e AS (SELECT d.station_id, d.obs_date, v - normal AS departure FROM d JOIN m ON d.station_id = m.station_id AND month(obs_date) = m),

@@ -61,8 +61,8 @@ def station_target_distances(stations: DataFrame, targets: DataFrame, wide_km: f
                              narrow_km: float = 100.0) -> DataFrame:
     """Distance and place-kernel weights for every (station, target) pair.
 
-    Both inputs are dimension tables; the target side is broadcast after a
-    size check, so this is a map-side pairing of the station table.
+    Both inputs are dimension tables; Spark broadcasts the targets when they
+    are few, and the station table is then paired with them where it lies.
     """
     s = stations.select("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
     tg = targets.select("target_id", F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"))

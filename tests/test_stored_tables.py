@@ -11,6 +11,7 @@ from meteoframe.plans.precipitation import wet_day_counts
 from meteoframe.plans.quality import temperature_jumps
 from meteoframe.sources.lines import parse_temperature_lines
 from meteoframe.sources.store import write_partitioned_by_month
+from meteoframe.sources.tables import register_views
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -92,3 +93,12 @@ def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
     t = spark.range(20000).selectExpr("cast(id % 50 as string) station_id", "date_add(date'2000-01-01', int(id % 31)) obs_date")
     write_partitioned_by_month(t, str(tmp_path / "t"))
     assert len([f for f in os.listdir(tmp_path / "t/year=2000/month=1") if f.endswith(".parquet")]) > 1
+
+
+def test_tables_as_views_for_sql(spark, sf0001):
+    register_views(spark, sf0001)
+    assert set(schemas.TABLES) <= {t.name for t in spark.catalog.listTables()}
+    top = spark.sql("SELECT year(obs_date) AS year, max(temperature) AS max_temperature FROM temperature_readings "
+                    "WHERE year(obs_date) BETWEEN 1950 AND 2014 GROUP BY 1 HAVING max_temperature IS NOT NULL")
+    assert_same_rows(rows_of(top), rows_of(jobs.yearly_max_temperature(spark, sf0001)))
+    assert spark.table("temperature_readings").schema == schemas.TABLES["temperature_readings"]
