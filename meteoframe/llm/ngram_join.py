@@ -5,6 +5,10 @@ segments.  Two sets over the threshold differ in at most ``h`` n-grams, so of
 ``h + 1`` segments at least one is equal in both; a segment that may also
 differ in one n-gram counts for two.  Signatures of segments therefore bring
 every linked pair together, and the pairs brought together are verified.
+
+Sets over the threshold usually agree in a third of their segments, so where
+that takes fewer signatures, only some segments are signed: as many as leave a
+linked pair apart with a chance of one in a billion.
 """
 
 from __future__ import annotations
@@ -28,18 +32,23 @@ BLOCK_DOCUMENTS = 1000
 BLOCK_NGRAMS = 400_000
 # Work of verifying a pair, in signatures written and sorted.
 PAIR_COST = 50.0
+# Chance that a pair just over the threshold shares no signature where only some segments are signed.
+MISSED = 1e-9
 
 
 class Scheme(NamedTuple):
     """Segments for sets of ``low`` to ``high - 1`` n-grams and their partners.
 
     The first ``loose`` segments also match when they differ in one n-gram.
+    With ``some``, that many segments are signed, of several dealings if one
+    has fewer, and those of a single n-gram or none are left out, because unrelated sets share them.
     """
 
     low: int
     high: int
     segments: int
     loose: int
+    some: int = 0
 
 
 def size_bands(largest: int, percent: int) -> list[tuple[int, int]]:
@@ -53,10 +62,11 @@ def size_bands(largest: int, percent: int) -> list[tuple[int, int]]:
 
 
 def allocate(low: int, high: int, n_sets: int, percent: int) -> Scheme:
-    """Choose how many segments are loose, by the number of sets the scheme serves.
+    """Choose which segments are signed and how many are loose, by the number of sets the scheme serves.
 
     Loose segments let segments be larger, so unrelated sets match less often,
-    but need a signature for every n-gram they hold.
+    but need a signature for every n-gram they hold.  Signing some segments
+    takes as many signatures for long sets as for short ones.
     """
     size = high - 1
     differences = (size + size * 100 // percent) * (100 - percent) // (100 + percent)
@@ -67,19 +77,26 @@ def allocate(low: int, high: int, n_sets: int, percent: int) -> Scheme:
         unrelated = math.exp(-2 * held) * (segments - loose + loose * (1 + held) ** 2)
         return n_sets * (segments + loose * held) + PAIR_COST * n_sets ** 2 / 2 * unrelated
     loose = min(range((differences + 1) // 2 + 1), key=cost)
-    return Scheme(low, high, differences + 1 - loose, loose)
+    segments = differences + 1
+    common = low * percent / 100 / segments  # n-grams of a segment that both sets hold, at least
+    agree = (1 - 1 / segments) ** differences * (1 - math.exp(-common) * (1 + common))
+    some = math.ceil(math.log(MISSED) / math.log(1 - agree)) if differences > 1 else 0
+    if some and n_sets * some < cost(loose):
+        return Scheme(low, high, segments, 0, some)
+    return Scheme(low, high, segments - loose, loose)
 
 
 def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
-    """Each document's number of distinct n-grams and a key that equal sets share (null for no words)."""
+    """Each document's number of distinct n-grams, a key that equal sets share (null for no words) and one of its text."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in runs(batches):
             text, shingle = shingle_sets(words_of(data, bounds), n)
             sizes = np.bincount(text, minlength=rows.num_rows)
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
+                                   "text_key": rows.column("text_key"),
                                    "set_key": pa.array(_keys(text, shingle, rows.num_rows), mask=sizes == 0)})
-    return docs.select("doc_id", "text").mapInArrow(
-        measure, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, set_key long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        measure, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, text_key long, set_key long")
 
 
 def _keys(text: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray:
@@ -94,10 +111,15 @@ def _sums(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, n: int, schemes: list[Scheme]) -> DataFrame:
-    """Signatures of every document under its own size's scheme and, as a partner, the one below."""
+    """Signatures of every document under its own size's scheme and, as a partner, the one below.
+
+    The last bit of a signature tells whether it is a partner's.
+    """
     lows = np.array([s.low for s in schemes])
     segments = np.array([s.segments for s in schemes])
     loose = np.array([s.loose for s in schemes])
+    some = np.array([s.some for s in schemes])
+    signed = np.where(some > 0, some, segments)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in runs(batches):
@@ -107,25 +129,40 @@ def signatures(docs: DataFrame, n: int, schemes: list[Scheme]) -> DataFrame:
             own = np.searchsorted(lows, sizes, "right") - 1  # -1 for empty sets
             for partner in (0, 1):
                 band = own - partner
-                count = np.where(band >= 0, segments[band], 0)
+                count = np.where(band >= 0, signed[band], 0)
                 first = np.cumsum(count) - count
-                used = band[text] >= 0
-                of, hashed = text[used], mix(shingle[used])
-                segment = (hashed >> np.uint64(20)) % segments[band[of]].astype(np.uint64)
-                slot = first[of] + segment.astype(np.int64)
+                slot, hashed = _dealt(text, shingle, band, segments, signed, first)
                 sums = _sums(slot, hashed, int(count.sum()))
                 owner = np.repeat(np.arange(len(count)), count)
-                place = band[owner].astype(np.uint64) << np.uint64(32) | (np.arange(len(owner)) - first[owner]).astype(np.uint64)
-                marks = mix(place + np.uint64(1))
-                found, who = [mix(sums + marks)], [owner]
-                near = segment < loose[band[of]].astype(np.uint64)
-                found.append(mix(sums[slot[near]] - hashed[near] + marks[slot[near]]))
-                who.append(of[near])
-                who = np.concatenate(who)
-                yield pa.record_batch({"signature": pa.array(np.concatenate(found).view(np.int64)),
-                                       "partner": pa.array(np.full(len(who), partner, np.int8)),
-                                       "set_key": pa.array(keys[who])})
-    return docs.select("text").mapInArrow(sign, "signature long, partner byte, set_key long")
+                segment = np.arange(len(owner)) - first[owner]
+                marks = mix((band[owner].astype(np.uint64) << np.uint64(32) | segment.astype(np.uint64)) + np.uint64(1))
+                full = (some[band[owner]] == 0) | (np.bincount(slot, minlength=len(owner)) > 1)
+                near = segment[slot] < loose[band[owner[slot]]]
+                found = np.concatenate([mix(sums + marks)[full], mix(sums[slot[near]] - hashed[near] + marks[slot[near]])])
+                who = np.concatenate([owner[full], owner[slot[near]]])
+                yield pa.record_batch({
+                    "signature": pa.array((found & ~np.uint64(1) | np.uint64(partner)).view(np.int64)),
+                    "set_key": pa.array(keys[who])})
+    return docs.select("text").mapInArrow(sign, "signature long, set_key long")
+
+
+def _dealt(text: np.ndarray, shingle: np.ndarray, band: np.ndarray, segments: np.ndarray, signed: np.ndarray,
+           first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signed segment of each n-gram, once for each dealing that has one, and the n-gram's hash."""
+    slots, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    left = band[text] >= 0
+    dealing = 0
+    while left.any():
+        text, shingle = text[left], shingle[left]
+        n = segments[band[text]]
+        hashed = mix(shingle + np.uint64(dealing))
+        segment = ((hashed >> np.uint64(20)) % n.astype(np.uint64)).astype(np.int64) + dealing * n
+        used = segment < signed[band[text]]
+        slots.append(first[text[used]] + segment[used])
+        hashes.append(hashed[used])
+        dealing += 1
+        left = dealing * n < signed[band[text]]
+    return np.concatenate(slots), np.concatenate(hashes)
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
@@ -135,19 +172,20 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sig, partner, key = (batch.column(i).to_numpy() for i in range(3))
+            sig, key = (batch.column(i).to_numpy() for i in range(2))
+            own, sig = sig & 1 == 0, sig >> 1
             new = np.ones(len(sig), bool)
             new[1:] = sig[1:] != sig[:-1]
             new[0] = sig[0] != last
             # A signature without a set of the scheme's own size links nothing: its sets meet in their own scheme.
-            firsts = np.where(partner[new] == 0, key[new], 0), partner[new] == 0
+            firsts = np.where(own[new], key[new], 0), own[new]
             run = np.cumsum(new)
             pivots = np.concatenate([[pivot[0] if pivot else 0], firsts[0]])[run]
             valid = np.concatenate([[pivot[1] if pivot else False], firsts[1]])[run]
             last, pivot = sig[-1], (pivots[-1], valid[-1])
             met = valid & (pivots != key)
             yield pa.record_batch({"pivot": pa.array(pivots[met]), "set_key": pa.array(key[met])})
-    return (signed.repartition("signature").sortWithinPartitions("signature", "partner", "set_key")
+    return (signed.repartition(F.shiftright("signature", 1)).sortWithinPartitions("signature", "set_key")
             .mapInArrow(group, "pivot long, set_key long").distinct())
 
 
@@ -159,31 +197,31 @@ def verified_links(members: DataFrame, sets: DataFrame, docs: DataFrame, n: int,
     """
     groups = members.unionByName(members.select("pivot", F.col("pivot").alias("set_key")).distinct())
     first = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"))
     groups = written_table(groups.join(first, "set_key"), "ngram-groups")
     blocks = groups.groupBy("pivot").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS),
                                                     F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS)).alias("blocks"))
-    texts = written_table(docs.select("doc_id", "text").join(groups.select("doc_id").distinct(), "doc_id"), "ngram-texts")
+    texts = written_table(docs.select(F.xxhash64("text").alias("text_key"), "text")
+                          .join(groups.select("text_key").distinct(), "text_key").dropDuplicates(["text_key"]), "ngram-texts")
     mine = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
     placed = (groups.join(blocks, "pivot")
-              .select("pivot", "set_key", "doc_id", mine.alias("mine"),
+              .select("pivot", "set_key", "text_key", mine.alias("mine"),
                       F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-              .select("set_key", "doc_id", F.xxhash64("pivot", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
-              .join(texts, "doc_id").select("block", "set_key", "text"))
+              .select("set_key", "text_key", F.xxhash64("pivot", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
+              .join(texts, "text_key").select("block", "set_key", "text"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # block, key and n-grams of the documents of the block that isn't complete yet
         for rows, data, bounds in runs(batches):
             text, shingle = shingle_sets(words_of(data, bounds), n)
             ends = np.searchsorted(text, np.arange(rows.num_rows + 1))
-            found = _keys(text, shingle, rows.num_rows)
             links: list[tuple[int, int]] = []
             for i, (block, key) in enumerate(zip(rows.column("block").to_pylist(), rows.column("set_key").to_pylist())):
                 if held and held[0][0] != block:
                     links += _connecting(held, percent)
                     held = []
-                # Rows that share a doc_id may hold other texts; a set that came twice counts once.
-                if found[i] == key and not (held and held[-1][1] == key):
+                # A set that came twice counts once.
+                if not (held and held[-1][1] == key):
                     held.append((block, key, shingle[ends[i]:ends[i + 1]]))
             yield _as_links(links)
         yield _as_links(_connecting(held, percent))
