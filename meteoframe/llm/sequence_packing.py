@@ -3,56 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm.tables import read, running_totals
-from meteoframe.llm.tokens import encoder_source, slices, tokenized
+from meteoframe.llm.tokens import encoder_source, tokenized
 from meteoframe.session import written_table
 
 WINDOW = 1024
-# Documents, and rounds of the queues, whose running total one task sums at a time.
+# Documents whose running total one task sums at a time.
 ROWS_PER_BUCKET = 5_000
-ROUNDS_PER_BUCKET = 256
+# Tokens that a task cuts at a time; a longer document is cut alone.
+TOKENS_AT_ONCE = 2_000_000
 
 
-def queue_rounds(tokens: DataFrame, window: int = WINDOW, shares: Mapping[str, float] | None = None,
-                 seed: int = 0) -> DataFrame:
-    """The pieces of documents that each round of deficit round-robin sends: row_id, source, sent, start, length, round.
+class Queues(NamedTuple):
+    """Deficit round-robin over source queues, in the order in which a round visits them.
 
-    Each round adds a source's quantum, its share of ``window``, to its
-    deficit; the source sends as many whole tokens as that covers and carries the rest, so a round fills
-    one window.  A token goes out in the first round whose quanta add up to its queue's tokens up to and including it,
-    which needs a running total per source and no sequential pass.
+    Each round adds a source's quantum to its deficit; the source sends as
+    many whole tokens as that covers and carries the rest.  After ``r`` rounds
+    a queue has therefore sent ``floor(r * quantum)`` tokens, or all it has,
+    and every token's place in the stream follows from its place in its queue.
     """
-    sources = tokens.groupBy("source").agg(F.sum("n_tokens").alias("size"), F.count(F.lit(1)).alias("n_rows"))
-    if shares is None:
-        weight = F.col("size").cast("double")
-    else:
-        given = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-        weight = F.coalesce(F.try_element_at(given, F.col("source")), F.lit(min(shares.values())))
-    quanta = (sources.withColumn("weight", weight)
-              .select(F.col("source").alias("_source"), "n_rows",
-                      (F.col("weight") * window / F.sum("weight").over(Window.partitionBy())).alias("quantum")))
-    queued = (tokens.select("row_id", "doc_id", "source", "n_tokens")
-              .withColumn("place", F.xxhash64("doc_id", F.lit(seed)))
-              .join(quanta, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("part", F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5)
-                                          * F.ceil(F.col("n_rows") / ROWS_PER_BUCKET))))
-    # A source with less than a token per round sends single tokens, in some rounds only.
-    step = F.greatest("quantum", F.lit(1.0))
-    before = F.col("sent") - F.col("n_tokens")
-    turns = F.sequence(F.floor(before / step), F.ceil(F.col("sent") / step) + 1)
-    first = F.greatest(before, F.floor((F.col("turn") - 1) * step))
-    last = F.least("sent", F.floor(F.col("turn") * step))
-    return (running_totals(queued, ["source"], "part", ["place", "row_id"], "n_tokens", "sent")
-            .withColumn("turn", F.explode(turns))
-            .select("row_id", "source", last.alias("sent"), (first - before).alias("start"), (last - first).alias("length"),
-                    F.ceil(F.col("turn") * (step / F.col("quantum"))).alias("round"))
-            .where("length > 0"))
+
+    quantum: np.ndarray
+    size: np.ndarray
+
+    def sent(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
+        return np.minimum(np.floor(rounds * self.quantum[queue]).astype(np.int64), self.size[queue])
+
+    def pieces(self, queue: np.ndarray, before: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each round sends of documents that have ``before`` tokens ahead of them in their queue.
+
+        Returns the document's index, the piece's start in it, its length and its place in the stream.
+        """
+        # A quantum of less than a token sends single tokens, in some rounds only.
+        step = np.maximum(self.quantum[queue], 1.0)
+        low = np.floor(before / step).astype(np.int64)
+        turns = np.ceil((before + n_tokens) / step).astype(np.int64) + 2 - low
+        doc = np.repeat(np.arange(len(queue)), turns)
+        turn = np.arange(len(doc)) - np.repeat(np.cumsum(turns) - turns, turns) + low[doc]
+        of = queue[doc]
+        rounds = np.where(self.quantum[of] < 1, np.ceil(turn / self.quantum[of]), turn).astype(np.int64)
+        rounds += self.sent(of, rounds) < np.minimum(turn, self.size[of])  # where the division was rounded down
+        ahead = self.sent(of, rounds - 1)
+        first = np.maximum(ahead, before[doc])
+        length = np.minimum(self.sent(of, rounds), (before + n_tokens)[doc]) - first
+        some = length > 0
+        doc, of, rounds, ahead, first, length = (x[some] for x in (doc, of, rounds, ahead, first, length))
+        place = first - ahead
+        for other in range(len(self.size)):
+            place += self.sent(other, rounds - (other >= of))
+        return doc, first - before[doc], length, place
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW,
@@ -69,49 +75,56 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     before it), length, doc_tokens, sequence_id, offset and ids, as
     little-endian unsigned 32-bit integers.  Every document ends with id 0,
     so null and empty texts make one piece of that id.  A null source is a
-    source of its own; repeated rows are packed repeatedly.
+    source of its own; repeated rows are packed repeatedly.  The sizes of all
+    sources, one number each, travel with the tasks.
     """
     encoder = encoder_source(vocabulary)
     tokens = written_table(tokenized(docs, encoder), "packing-tokens")
-    rounds = queue_rounds(tokens, window, shares, seed).withColumn("part", F.floor(F.col("round") / ROUNDS_PER_BUCKET))
-    order = ["round", "source", "sent", "row_id"]
-    sent = (running_totals(rounds, [], "part", order, "length", "end").groupBy("row_id")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "length", (F.col("end") - F.col("length")).alias("begin")))).alias("sent")))
+    kinds = dict(docs.dtypes)
+    sources = (tokens.groupBy("source").agg(F.sum("n_tokens").alias("size"), F.count(F.lit(1)).alias("n_rows"))
+               .orderBy("source").collect())
+    least = min(shares.values()) if shares else 0.0
+    weight = np.array([shares.get(s.source, least) if shares else s["size"] for s in sources], float)
+    queues = Queues(weight * window / weight.sum(), np.array([s["size"] for s in sources], np.int64))
+    numbered = docs.sparkSession.createDataFrame(
+        [(s.source, i, -(-s.n_rows // ROWS_PER_BUCKET)) for i, s in enumerate(sources)], f"_source {kinds['source']}, queue int, parts long")
+    queued = (tokens.select("row_id", "source", "n_tokens", F.xxhash64("doc_id", F.lit(seed)).alias("place"))
+              .join(numbered, F.col("source").eqNullSafe(F.col("_source")))
+              .select("row_id", "queue", "n_tokens", "place",
+                      F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5) * F.col("parts")).alias("part")))
+    placed = (running_totals(queued, ["queue"], "part", ["place", "row_id"], "n_tokens", "sent")
+              .select("row_id", "queue", (F.col("sent") - F.col("n_tokens")).alias("before")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = encoder().dtype
         for batch in batches:
-            for part in slices(batch):
-                yield _pieces(part, dtype, window)
-    kinds = dict(docs.dtypes)
-    return tokens.select("row_id", "doc_id", "source", "ids").join(sent, "row_id").mapInArrow(
+            pool = np.cumsum(batch.column("n_tokens").to_numpy()) // TOKENS_AT_ONCE
+            edges = [*np.flatnonzero(np.diff(pool, prepend=-1)), batch.num_rows]
+            for low, high in zip(edges, edges[1:]):
+                yield _pieces(batch.slice(low, high - low), queues, dtype, window)
+    return tokens.join(placed, "row_id").mapInArrow(
         cut, f"doc_id {kinds['doc_id']}, source {kinds['source']}, start long, length long, doc_tokens long, "
              "sequence_id long, offset long, ids binary")
 
 
-def _pieces(rows: pa.RecordBatch, dtype: np.dtype, window: int) -> pa.RecordBatch:
-    """Cut documents where a window ends; ``sent`` has the start, length and place in the stream of all tokens of each part."""
-    row, start, length, total, sequence, offset, ids = [], [], [], [], [], [], []
-    for i, (sent, packed) in enumerate(zip(rows.column("sent").to_pylist(), rows.column("ids").to_pylist())):
-        wide = np.frombuffer(packed, dtype).astype("<u4")
-        for part in sent:
-            at, place, end = part["start"], part["begin"], part["start"] + part["length"]
-            while at < end:
-                n = min(window - place % window, end - at)
-                row.append(i)
-                start.append(at)
-                length.append(n)
-                total.append(len(wide))
-                sequence.append(place // window)
-                offset.append(place % window)
-                ids.append(wide[at:at + n].tobytes())
-                at, place = at + n, place + n
-    picked = pa.array(row, pa.int64())
+def _pieces(rows: pa.RecordBatch, queues: Queues, dtype: np.dtype, window: int) -> pa.RecordBatch:
+    """The pieces of some documents, also cut where a window ends."""
+    n_tokens = rows.column("n_tokens").to_numpy()
+    doc, start, length, place = queues.pieces(rows.column("queue").to_numpy(), rows.column("before").to_numpy(), n_tokens)
+    windows = (place + length - 1) // window - place // window + 1
+    piece = np.repeat(np.arange(len(doc)), windows)
+    sequence = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows) + (place // window)[piece]
+    first = np.maximum(place[piece], sequence * window)
+    length = np.minimum((place + length)[piece], (sequence + 1) * window) - first
+    doc, start = doc[piece], start[piece] + first - place[piece]
+    # The pieces of a document follow each other, so all ids stay in their order.
+    ids = np.frombuffer(b"".join(rows.column("ids").to_pylist()), dtype).astype("<u4")
+    ends = np.concatenate([[0], np.cumsum(length * 4)]).astype(np.int32)
+    columns = {"start": start, "length": length, "doc_tokens": n_tokens[doc], "sequence_id": sequence, "offset": first % window}
     return pa.record_batch({
-        "doc_id": rows.column("doc_id").take(picked), "source": rows.column("source").take(picked),
-        **{name: pa.array(values, pa.int64()) for name, values in (
-            ("start", start), ("length", length), ("doc_tokens", total), ("sequence_id", sequence),
-            ("offset", offset))}, "ids": pa.array(ids, pa.binary())})
+        "doc_id": rows.column("doc_id").take(pa.array(doc)), "source": rows.column("source").take(pa.array(doc)),
+        **{name: pa.array(values, pa.int64()) for name, values in columns.items()},
+        "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids)])})
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
