@@ -28,3 +28,13 @@ def haversine_km_array(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM)
     p1, l1, p2, l2 = (np.radians(np.asarray(x, float)) for x in (lat1, lon1, lat2, lon2))
     a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
     return 2 * radius * np.arcsin(np.sqrt(np.minimum(a, 1)))
+
+
+def cube_cells(latitude: Column, longitude: Column, side_km: float, radius: float = EARTH_RADIUS_KM) -> Column:
+    """The cube of ``side_km`` that holds a point, as a struct x, y, z.
+
+    Points at most ``side_km`` apart lie in the same or in touching cubes, also at the poles and the date line.
+    """
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return F.struct(*[F.floor(axis * (radius / side_km)).alias(name) for name, axis in axes.items()])

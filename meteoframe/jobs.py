@@ -15,6 +15,7 @@ from meteoframe.plans import climate as C
 from meteoframe.plans import forecast as K
 from meteoframe.plans import forecast_model as M
 from meteoframe.plans import forecast_scoring as KS
+from meteoframe.plans import indices as IX
 from meteoframe.plans import loading as LD
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
@@ -321,6 +322,31 @@ def station_temperature_breaks(spark: SparkSession, root: str) -> DataFrame:
     return SE.station_temperature_breaks(tables.temperature_readings(spark, root), tables.stations(spark, root))
 
 
+def rainfall_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rainfall that each station exceeds once in 2, 10, 50 and 100 years on average."""
+    return IX.rainfall_return_levels(tables.precipitation_readings(spark, root), tables.stations(spark, root))
+
+
+def drought_index(spark: SparkSession, root: str) -> DataFrame:
+    """How unusually dry or wet the last three months were at each station."""
+    return IX.drought_index(tables.precipitation_readings(spark, root), tables.stations(spark, root))
+
+
+def rain_storms(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy rain at neighbouring stations and days, grouped into storms."""
+    return IX.rain_storms(tables.precipitation_readings(spark, root), tables.stations(spark, root))
+
+
+def gridded_monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's departure from normal on a half-degree grid."""
+    return IX.gridded_monthly_temperature(tables.temperature_readings(spark, root), tables.stations(spark, root))
+
+
+def monthly_mean_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every edition of each station's monthly mean, as late and corrected readings arrived."""
+    return IX.monthly_mean_revisions(tables.temperature_readings(spark, root))
+
+
 # --- forecasts -------------------------------------------------------------------
 
 # ``history`` names a table that forecast_history_table wrote; without it the forecast reads the readings and stations.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,15 +18,14 @@ PRECIPITATION_RANGE = (0.0, float("inf"))
 MAX_HOURS_BACK = 6
 
 
-def checked_readings(t: DataFrame, p: DataFrame | None, stations: DataFrame) -> DataFrame:
-    """Readings of both tables, or of the first alone, as ``kind`` and ``value``, with the ``reason`` that rules one out (NULL = accepted)."""
+def checked_readings(t: DataFrame | None, p: DataFrame | None, stations: DataFrame) -> DataFrame:
+    """Readings of both tables, or of the given one alone, as ``kind`` and ``value``, with the ``reason`` that rules one out (NULL = accepted)."""
     def of(df: DataFrame, kind: str, plausible: tuple[float, float]) -> DataFrame:
         value = F.col(kind)
         return df.select(F.lit(kind).alias("kind"), "station_id", "obs_date", "obs_time", value.alias("value"), "quality", "received_at",
                          (value.between(*plausible) & ~F.isnan(value)).alias("plausible"))
-    readings = of(t, "temperature", TEMPERATURE_RANGE)
-    if p is not None:
-        readings = readings.unionByName(of(p, "precipitation", PRECIPITATION_RANGE))
+    given = (t, "temperature", TEMPERATURE_RANGE), (p, "precipitation", PRECIPITATION_RANGE)
+    readings = reduce(DataFrame.unionByName, [of(*table) for table in given if table[0] is not None])
     known = stations.select("station_id", F.lit(True).alias("registered")).distinct()
     reason = (F.when(F.col("obs_time").isNull(), "no_time").when(F.col("value").isNull(), "no_value")
               .when(F.col("registered").isNull(), "unknown_station").when(~F.col("plausible"), "implausible_value"))
