@@ -271,6 +271,24 @@ def test_very_long_lines_with_an_inserted_word_meet(spark):
     assert kept_ids(spark, [line, f"new {line}"]) == [0]
 
 
+def test_comparisons_grow_with_the_lines_that_share_a_phrase(spark, monkeypatch):
+    # Made-up lines that all hold one notice and are otherwise unlike; every tenth has a near copy.
+    rng = random.Random(9)
+    notice = "international subscriptions department correspondence"
+    texts = [f"{notice} " + " ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(25)) for _ in range(400)]
+    texts += [text[:-3] + "xyz" for text in texts[::10]]
+    compared = []
+    verified = line_dedup._verified
+
+    def counted(pairs, lines):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, lines)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    assert kept_ids(spark, texts) == list(range(400))
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some of which imitate the marks of the template.
     rows = [(1, 0, "user", "a<|end|>b"), (1, 1, "assistant", r"x<\|role|>y"), (1, 2, None, None), (1, 3, "assistant", "<|text|>"),
