@@ -1,7 +1,6 @@
 """A Merkle tree over a dataset: one root hash for all rows, and for each row a short proof that it belongs to it.
 
-Each level pivots the children of a parent into columns, one per slot.  The columns joined together give the parent's
-hash; without a child's own column they are its siblings.
+Neighbouring leaves are gathered in blocks of bounded size.  A block's levels are arrays of hashes, from which each leaf takes its siblings.
 """
 
 from __future__ import annotations
@@ -48,37 +47,36 @@ def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
             .withColumn("position", F.col("place") + F.col("shift")).drop("place", "part", "shift"))
 
 
-def _with_siblings(members: Column, side: Column) -> Column:
-    return F.transform(members, lambda m: F.struct(m["row"].alias("row"), F.concat(m["path"], F.array(side)).alias("path")))
-
-
 def _blocks(nodes: DataFrame, fanout: int) -> DataFrame:
     """Build a block of levels over ``nodes`` (tree, position, nodes, hash, row).
 
-    Returns one row per top node: tree, block, nodes, hash, and as ``members`` the rows below it with their siblings.
+    Returns the rows with their siblings as ``path``, and their block with its top ``hash`` and
+    the number of ``nodes`` of the tree on that level; one row of each block is its ``first``.
     """
     levels = 1
     while fanout ** (levels + 1) <= LEAVES_PER_BLOCK:
         levels += 1
-    # All levels group by tree and block, so rows are shuffled once.
-    level = (nodes.withColumn("block", F.expr(f"position div {fanout ** levels}")).repartition("tree", "block")
-             .select("tree", "block", "nodes", "position", "hash",
-                     F.array(F.struct("row", F.array().cast(_SIDES).alias("path"))).alias("members")))
-    for _ in range(levels):
-        slots = [F.first(F.when(F.col("position") % fanout == slot, F.struct("hash", "members")), ignorenulls=True).alias(f"slot{slot}")
-                 for slot in range(fanout)]
-        level = level.groupBy("tree", "block", "nodes", F.expr(f"position div {fanout}").alias("position")).agg(*slots)
-        hashes = [F.coalesce(F.col(f"slot{slot}.hash"), F.lit("")) for slot in range(fanout)]
-        members = []
-        for slot in range(fanout):
-            side = F.struct(F.concat(F.lit(""), *hashes[:slot]).alias("before"), F.concat(F.lit(""), *hashes[slot + 1:]).alias("after"))
-            members.append(F.coalesce(_with_siblings(F.col(f"slot{slot}.members"), side), F.array()))
+    size = fanout ** levels
+    by_position = "(x, y) -> int(sign(x.position - y.position))"
+    level = (nodes.groupBy("tree", F.expr(f"position div {size}").alias("block"), "nodes")
+             .agg(F.collect_list(F.struct("position", "hash", "row")).alias("members"))
+             .withColumn("members", F.expr(f"array_sort(members, {by_position})")).withColumn("level0", F.col("members.hash")))
+    sides = []
+    for n in range(levels):
+        below, under = f"level{n}", fanout ** n
         # A tree that has come down to one node is complete.
-        level = level.select(
-            "tree", "block", F.ceil(F.col("nodes") / fanout).alias("nodes"), "position",
-            F.when(F.col("nodes") > 1, F.sha2(F.concat(*hashes), 256)).otherwise(F.col("slot0.hash")).alias("hash"),
-            F.when(F.col("nodes") > 1, F.concat(*members)).otherwise(F.col("slot0.members")).alias("members"))
-    return level.drop("position")
+        level = level.withColumn(f"level{n + 1}", F.expr(
+            f"if(nodes <= {under}, {below}, transform(sequence(0, int((size({below}) - 1) div {fanout})), "
+            f"i -> sha2(array_join(slice({below}, i * {fanout} + 1, {fanout}), ''), 256)))"))
+        node = f"int(i div {under})"
+        sides.append(f"struct(array_join(slice({below}, {node} - {node} % {fanout} + 1, {node} % {fanout}), '') AS before, "
+                     f"array_join(slice({below}, {node} + 2, {fanout - 1} - {node} % {fanout}), '') AS after)")
+    depth = " + ".join(f"int(nodes > {fanout ** n})" for n in range(levels))
+    # Each row stands alone, as readers hold thousands of rows at a time.
+    return (level.select("tree", "block", F.expr(f"(nodes + {size - 1}) div {size}").alias("nodes"), F.col(f"level{levels}")[0].alias("hash"),
+                         F.expr(f"transform(members, (m, i) -> struct(i = 0 AS first, m.row AS row, slice(array({', '.join(sides)}), 1, {depth}) AS path))")
+                         .alias("members"))
+            .select("tree", "block", "nodes", "hash", F.explode_outer("members").alias("member")).select("tree", "block", "nodes", "hash", "member.*"))
 
 
 def merkle_trees(leaves: DataFrame, order: list[str], fanout: int = 2) -> DataFrame:
@@ -91,14 +89,14 @@ def merkle_trees(leaves: DataFrame, order: list[str], fanout: int = 2) -> DataFr
     nodes = _numbered(leaves, order).select("tree", "position", "nodes", "hash", F.struct(*kept).alias("row"))
     built = [written_table(_blocks(nodes, fanout), "manifest-blocks")]
     while (built[-1].agg(F.max("nodes")).first()[0] or 1) > 1:
-        built.append(written_table(_blocks(built[-1].select("tree", F.col("block").alias("position"), "nodes", "hash",
-                                                            F.struct("block").alias("row")), fanout), "manifest-blocks"))
-    above = built.pop().select("tree", F.col("hash").alias("root"), F.explode("members").alias("member"), F.array().cast(_SIDES).alias("rest"))
+        tops = built[-1].where("first").select("tree", F.col("block").alias("position"), "nodes", "hash", F.struct("block").alias("row"))
+        built.append(written_table(_blocks(tops, fanout), "manifest-blocks"))
+    above = built.pop().select("tree", F.col("hash").alias("root"), "row", "path")
     while built:
-        above = above.select("tree", "root", F.col("member.row.block").alias("block"), F.concat("member.path", "rest").alias("rest"))
-        above = built.pop().select("tree", "block", "members").join(above, ["tree", "block"]).select(
-            "tree", "root", F.explode("members").alias("member"), "rest")
-    return above.select("tree", "member.row.*", "root", F.concat("member.path", "rest").alias("path"))
+        above = above.select("tree", "root", F.col("row.block").alias("block"), F.col("path").alias("rest"))
+        above = (built.pop().select("tree", "block", "row", "path").join(above, ["tree", "block"])
+                 .select("tree", "root", "row", F.concat("path", "rest").alias("path")))
+    return above.select("tree", "row.*", "root", "path")
 
 
 def manifest(rows: DataFrame, fields: list[str], group: str, order: str, keep: list[str], fanout: int = 2) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meteoframe.llm.merkle_manifest import folded, manifest, proof
+from meteoframe.llm.merkle_manifest import _blocks, folded, manifest, proof
 
 SCHEMA = "doc_id long, text string, lang string, root string, path int, hash string"
 FIELDS = ["doc_id", "text", "lang"]
@@ -72,3 +72,10 @@ def test_tables_of_few_rows(spark, n):
     assert [r.doc_id for r in sorted(got)] == list(range(n))
     if n == 1:
         assert got[0].root == got[0].leaf == leaf_of(rows[0])
+
+
+def test_leaves_are_stored_in_rows_of_their_own(spark):
+    nodes = spark.range(3000).selectExpr("'en' AS tree", "id AS position", "3000L AS nodes", "sha2(string(id), 256) AS hash", "struct(id) AS row")
+    made = _blocks(nodes, 2)
+    assert made.count() == 3000 and made.where("first").count() == 3
+    assert made.selectExpr("max(length(to_json(struct(*))))").first()[0] < 3000
