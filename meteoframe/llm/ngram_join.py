@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.operators.components import connected_components
+from meteoframe.operators.joins import likely_matches
 from meteoframe.llm.tables import read
 from meteoframe.llm.words import mix, runs, shingle_sets, words_of
 from meteoframe.session import written_table
@@ -201,8 +202,9 @@ def verified_links(members: DataFrame, sets: DataFrame, docs: DataFrame, n: int,
     groups = written_table(groups.join(first, "set_key"), "ngram-groups")
     blocks = groups.groupBy("pivot").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS),
                                                     F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS)).alias("blocks"))
-    texts = written_table(docs.select(F.xxhash64("text").alias("text_key"), "text")
-                          .join(groups.select("text_key").distinct(), "text_key").dropDuplicates(["text_key"]), "ngram-texts")
+    wanted = groups.select("text_key").distinct()
+    texts = written_table(likely_matches(docs.select(F.xxhash64("text").alias("text_key"), "text"), wanted, "text_key")
+                          .join(wanted, "text_key").dropDuplicates(["text_key"]), "ngram-texts")
     mine = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
     placed = (groups.join(blocks, "pivot")
               .select("pivot", "set_key", "text_key", mine.alias("mine"),

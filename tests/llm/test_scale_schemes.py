@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.llm.ngram_join import allocate, signatures, size_bands
 from meteoframe.llm.sequence_packing import Queues, pack_documents
+from meteoframe.operators.joins import likely_matches
 
 
 @pytest.mark.parametrize("percent", [80, 90])
@@ -30,6 +31,12 @@ def test_linked_sets_share_a_signature_of_some_segments(spark, percent):
     assert len(found) == 300
 
 
+def test_rows_without_a_match_are_left_out_before_a_join(spark):
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("key"), F.col("id").alias("text"))
+    found = [r.text for r in likely_matches(rows, rows.where("text % 100 = 0").select("key"), "key").collect()]
+    assert len(found) == len(set(found)) and set(range(0, 100_000, 100)) <= set(found) and len(found) < 1100
+
+
 def test_rare_sources_send_single_tokens():
     queues = Queues(np.array([63.5, 0.4, 0.1]), np.array([6350, 40, 10]))
     queue = np.array([0, 0, 1, 1, 2])
