@@ -31,8 +31,8 @@ from meteoframe.plans.forecast import season_day, usable_readings
 DISTANCE_GRID = (50.0, 100.0, 200.0, 400.0, 100000.0)
 DATE_GRID = (5.0, 10.0, 20.0, 40.0)
 TIME_GRID = (2.0, 4.0, 8.0)
-# Stations whose distances to all others a task works out at a time.
-STATIONS_AT_ONCE = 256
+# Distances that a task works out at a time.
+DISTANCES_AT_ONCE = 2 ** 19
 
 
 def _circle_kernel(size: int, bandwidth: float) -> np.ndarray:
@@ -50,8 +50,9 @@ def _weigh_by_distance(distance_grid) -> Callable:
         np.add.at(sums, (row, history["hour"].to_numpy()), history["v"].to_numpy())
         np.add.at(sums, (row, history["hour"].to_numpy() + 24), history["n"].to_numpy())
         parts = []
-        for at in range(0, len(stations), STATIONS_AT_ONCE):
-            some = stations.iloc[at:at + STATIONS_AT_ONCE]
+        at_once = max(1, DISTANCES_AT_ONCE // max(1, len(known)))
+        for at in range(0, len(stations), at_once):
+            some = stations.iloc[at:at + at_once]
             km = haversine_km_array(some["latitude"].to_numpy()[:, None], some["longitude"].to_numpy()[:, None],
                                     known["latitude"].to_numpy(), known["longitude"].to_numpy())
             placed = np.hstack([np.exp(-(km / h) ** 2) @ sums for h in (*distance_grid, np.inf)])

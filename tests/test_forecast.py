@@ -1,10 +1,15 @@
 """Kernel forecasts against a brute-force DuckDB evaluation and their laws."""
 
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from meteoframe import jobs
 from meteoframe.plans import forecast as K
+from meteoframe.plans import forecast_scoring as KS
 from meteoframe.sources import tables
 from tests.helpers import assert_same_as_sql
 
@@ -99,3 +104,18 @@ def test_without_history_every_kernel_and_grid_point_stays(spark, sf0001):
         errors = KS.forecast_holdout_error(some, s).collect()
         assert sorted((r.kernel, r.n_predicted, r.mae) for r in errors) == [("product", 0, None), ("sum", 0, None)]
         assert KS.bandwidth_selection(some, s).where("n_predicted = 0 AND NOT is_best").count() == 120
+
+
+def test_distances_of_many_stations_take_little_memory():
+    n = 8000
+    places = pd.DataFrame({"latitude": np.linspace(55, 69, n), "longitude": np.linspace(11, 24, n)})
+    stations, history = places.assign(station_id=np.arange(n).astype(str)).head(300), places.assign(hour=6, v=2.0, n=1.0)
+    tracemalloc.start()
+    try:
+        weighed = KS._weigh_by_distance((100.0,))((0,), history, stations)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    sums = np.stack(weighed["sums"].to_numpy())
+    assert len(sums) == 300 and np.allclose(sums[:, 6], 2 * sums[:, 30]) and np.allclose(sums[:, 78], n)
+    assert peak < 40e6
