@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 READING_KEY = ("station_id", "obs_date", "obs_time")
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Into how many tasks to deal ``df``, whose rows can be counted cheaply, so that each holds some 250,000 rows.
+
+    Readings take little room in a shuffle but ten times as much or more in memory, so partitions that
+    Spark forms by their size in the shuffle would need more memory the larger the table is.
+    """
+    return max(1, -(-df.count() // ROWS_PER_TASK))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteoframe.operators.dedup import tasks_for
 from meteoframe.session import written_table
 from meteoframe.sources.store import publish_tables, published_table
 
@@ -26,7 +27,7 @@ def checked_readings(t: DataFrame | None, p: DataFrame | None, stations: DataFra
                          (value.between(*plausible) & ~F.isnan(value)).alias("plausible"))
     given = (t, "temperature", TEMPERATURE_RANGE), (p, "precipitation", PRECIPITATION_RANGE)
     readings = reduce(DataFrame.unionByName, [of(*table) for table in given if table[0] is not None])
-    known = stations.select("station_id", F.lit(True).alias("registered")).distinct()
+    known = stations.select("station_id").distinct().withColumn("registered", F.lit(True))
     reason = (F.when(F.col("obs_time").isNull(), "no_time").when(F.col("value").isNull(), "no_value")
               .when(F.col("registered").isNull(), "unknown_station").when(~F.col("plausible"), "implausible_value"))
     return readings.join(known, "station_id", "left").withColumn("reason", reason).drop("registered", "plausible")
@@ -37,7 +38,7 @@ def counting_readings(checked: DataFrame) -> DataFrame:
 
     Rows are dealt by station and day, which also suits every step that follows on station-days.
     """
-    return (checked.where(F.col("reason").isNull()).repartition("station_id", "obs_date")
+    return (checked.where(F.col("reason").isNull()).repartition(tasks_for(checked), "station_id", "obs_date")
             .groupBy("station_id", "obs_date", "kind", "obs_time").agg(F.max(F.struct("received_at", "value")).alias("last"))
             .select("station_id", "obs_date", "kind", "obs_time", "last.value"))
 

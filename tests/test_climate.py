@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoframe import jobs
+from meteoframe.operators import dedup
 from meteoframe.plans import climate as C
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import series as SE
@@ -69,3 +70,13 @@ def test_temperatures_count_up_to_their_limit(spark):
              ("1", "2000-02-01", "20:00:00", 8.0), ("1", "2000-02-02", "03:00:00", 16.0)], "precipitation")
     stations = spark.createDataFrame([("1",)], "station_id string")
     assert rows_of(C.snow_and_rain_totals(t, p, stations)) == [("1", 2000, 2, 9.0, 4.0, 18.0)]
+
+
+def test_more_readings_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 200)
+    # Made-up readings, two for each day.
+    t = spark.range(4000).selectExpr("string(int(id / 2) % 5) AS station_id", "date_add(DATE'1990-01-01', int(id / 2)) AS obs_date", "if(id % 2 = 0, '06:00:00', '18:00:00') AS obs_time",
+                                     "double(id % 20) AS temperature", "'G' AS quality", "TIMESTAMP'2000-01-01 00:00:00' AS received_at")
+    counting = C.counting_readings(C.checked_readings(t, None, spark.range(5).selectExpr("string(id) AS station_id")))
+    held = [r["count"] for r in counting.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 4000 and max(held) < 400
