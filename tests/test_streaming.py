@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoframe import jobs
+from meteoframe.operators import dedup
 from meteoframe.plans import loading as LD
 from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
@@ -159,3 +160,13 @@ def test_closed_days_depend_on_neither_batches_nor_restarts(spark, odd, files):
         assert set(earlier) < set(later)
     dropped = [spark.read.parquet(f"{x}/batch=*") for x in (late, f"{whole}/late")]
     assert dropped[0].count() == dropped[1].count() > 0
+
+
+def test_a_large_batch_is_stored_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 200)
+    # Made-up readings of one year, each delivered twice.
+    (spark.range(4000).selectExpr("concat('s', int(id / 2) % 50) AS station_id", "DATE'1990-01-01' AS obs_date", "string(int(id / 2)) AS obs_time", "1D AS temperature",
+                                  "'G' AS quality", "TIMESTAMP_NTZ'2000-01-01 00:00:00' AS received_at").coalesce(1).write.parquet(str(tmp_path / "inbox")))
+    stored = ST.deduplicate(table_stream(spark, str(tmp_path / "inbox"), "temperature_readings"), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    held = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) == 2000 and max(held) < 400
