@@ -271,6 +271,20 @@ def test_very_long_lines_with_an_inserted_word_meet(spark):
     assert kept_ids(spark, [line, f"new {line}"]) == [0]
 
 
+def test_scattered_edits_are_counted_in_short_pieces(spark):
+    # Made-up lines: with every 25th word replaced, and unlike ones.
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopé", k=rng.randrange(2, 9)))
+    lines = [[word() for _ in range(n)] for n in (5, 40, 150, 600) for _ in range(10)]
+    near = [(" ".join(line), " ".join(word() if i % 25 == 12 else w for i, w in enumerate(line))) for line in lines]
+    unlike = [(" ".join(line), " ".join(word() for _ in line)) for line in lines]
+    pairs = spark.createDataFrame([(*pair, kind) for kind, some in enumerate((near, unlike)) for pair in some], "a_line string, b_line string, kind int")
+    counted = f"transform(array(int(length(a_line) / 10)), edits -> {line_dedup._EDITS_BY_PIECES})[0]"
+    got = pairs.selectExpr("kind", "length(a_line) div 10 AS most", f"{counted} AS n", "levenshtein(a_line, b_line) AS fewest").collect()
+    assert all(r.n >= min(r.fewest, r.most + 1) for r in got)
+    assert all(r.n <= r.most for r in got if r.kind == 0) and all(r.n > r.most for r in got if r.kind == 1)
+
+
 def test_comparisons_grow_with_the_lines_that_share_a_phrase(spark, monkeypatch):
     # Made-up lines that all hold one notice and are otherwise unlike; every tenth has a near copy.
     rng = random.Random(9)
