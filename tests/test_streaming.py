@@ -1,6 +1,7 @@
 """Streaming jobs: final results equal the batch definitions, across restarts and replays."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -13,7 +14,7 @@ from meteoframe.plans import precipitation as P
 from meteoframe.plans import quality as Q
 from meteoframe.plans import temperature as T
 from meteoframe.sources import lines as L
-from meteoframe.sources import tables
+from meteoframe.sources import store, tables
 from meteoframe.streaming import jobs as ST
 from meteoframe.streaming import replay as RP
 from meteoframe.streaming.sources import table_stream
@@ -170,3 +171,27 @@ def test_a_large_batch_is_stored_by_many_tasks(spark, tmp_path, monkeypatch):
     stored = ST.deduplicate(table_stream(spark, str(tmp_path / "inbox"), "temperature_readings"), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
     held = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
     assert sum(held) == 2000 and max(held) < 400
+
+
+def _stored_plans(monkeypatch, of=lambda query: query.executedPlan()):
+    """The plans of all tables that streams store from now on, by folder."""
+    plans = {}
+    append = ST.append_new_rows
+
+    def recording(df, table, *args, **kwargs):
+        plans[os.path.basename(table)] = of(df._jdf.queryExecution()).toString()
+        return append(df, table, *args, **kwargs)
+
+    monkeypatch.setattr(ST, "append_new_rows", recording)
+    monkeypatch.setattr(store, "append_new_rows", recording)
+    return plans
+
+
+def test_closing_times_come_from_the_stored_arrivals(spark, odd, tmp_path, monkeypatch):
+    plans = _stored_plans(monkeypatch)
+    stream = table_stream(spark, odd, "temperature_readings", glob="temperature_readings.parquet")
+    ST.daily_extremes_with_watermark(stream, str(tmp_path / "out"), str(tmp_path / "late"), str(tmp_path / "checkpoint"))
+    assert set(plans) == {"arrivals", "late", "closed", "open"}
+    for name, plan in plans.items():
+        assert len(re.findall(r"InMemoryTableScan", plan)) == 1, name  # the batch, read once for each table
+        assert "SortMergeJoin" not in plan, name  # readings stay where they are
