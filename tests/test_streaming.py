@@ -173,13 +173,13 @@ def test_a_large_batch_is_stored_by_many_tasks(spark, tmp_path, monkeypatch):
     assert sum(held) == 2000 and max(held) < 400
 
 
-def _stored_plans(monkeypatch, of=lambda query: query.executedPlan()):
+def _stored_plans(monkeypatch):
     """The plans of all tables that streams store from now on, by folder."""
     plans = {}
     append = ST.append_new_rows
 
     def recording(df, table, *args, **kwargs):
-        plans[os.path.basename(table)] = of(df._jdf.queryExecution()).toString()
+        plans[os.path.basename(table)] = df._jdf.queryExecution().executedPlan().toString()
         return append(df, table, *args, **kwargs)
 
     monkeypatch.setattr(ST, "append_new_rows", recording)
@@ -195,3 +195,30 @@ def test_closing_times_come_from_the_stored_arrivals(spark, odd, tmp_path, monke
     for name, plan in plans.items():
         assert len(re.findall(r"InMemoryTableScan", plan)) == 1, name  # the batch, read once for each table
         assert "SortMergeJoin" not in plan, name  # readings stay where they are
+
+
+def test_readings_meet_the_closing_times_in_one_join_without_a_shuffle(spark, odd, tmp_path, monkeypatch):
+    plans = _stored_plans(monkeypatch)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stream = table_stream(spark, odd, "temperature_readings", glob="temperature_readings.parquet")
+        ST.station_day_counts_with_watermark(stream, str(tmp_path / "out"), str(tmp_path / "late"), str(tmp_path / "checkpoint"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not any("SortMergeJoin" in plan for plan in plans.values())
+    assert [len(re.findall("HashJoin", plans[name])) for name in ("late", "closed")] == [1, 1]
+
+
+def test_days_without_a_date_stay_open_and_readings_without_an_arrival_are_in_time(spark, tmp_path):
+    # Readings made up for the test.
+    (spark.sql("""SELECT '1' AS station_id, DATE(d) AS obs_date, '06:00:00' AS obs_time, DOUBLE(t) AS temperature, 'G' AS quality, CAST(r AS TIMESTAMP_NTZ) AS received_at
+                  FROM VALUES ('2000-01-10', 1, '2000-01-10 13:00:00'), ('2000-01-10', 2, NULL), (NULL, 5, '2000-01-10 12:00:00'),
+                              ('2000-01-13', 3, '2000-01-13 08:00:00'), ('2000-01-10', 9, '2000-01-14 08:00:00'), ('2000-01-20', 4, NULL) AS v(d, t, r)""")
+     .coalesce(1).write.parquet(str(tmp_path / "inbox")))
+    got = ST.daily_extremes_with_watermark(table_stream(spark, str(tmp_path / "inbox"), "temperature_readings"), str(tmp_path / "out"), str(tmp_path / "late"),
+                                           str(tmp_path / "checkpoint"))
+    closed = [("1", "2000-01-10", 2.0, 1.0, 2), ("1", "2000-01-13", 3.0, 3.0, 1)]
+    assert_same_rows(rows_of(got), [*closed, ("1", None, 5.0, 5.0, 1), ("1", "2000-01-20", 4.0, 4.0, 1)])
+    assert_same_rows(rows_of(ST.closed_daily_extremes(spark, str(tmp_path / "out"))), closed)
+    assert [r.temperature for r in spark.read.parquet(str(tmp_path / "late" / "batch=*")).collect()] == [9.0]
