stream_latest_readings: shuffle the columns that decide between versions once

Symptom: Choosing the latest version of each reading shuffled far more than the readings themselves.
Evidence: The aggregate carried temperature, quality and arrival time twice, once as ordering values and once as the row to return. The query runs this aggregate twice over all readings.
Fix: The row is read back from its ordering values. The choice between versions, the combining before the shuffle and all values stay the same, also for nulls.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 766 -> 451 s, shuffle 7.17 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.72 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 839 -> 570 MB; at 6 GB of input CPU 3745 -> 1855 s, shuffle 43.83 -> 20.42 GB, spill 1.91 -> 0.00 GB, read 10.85 -> 10.82 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 774 -> 447 s, shuffle 7.17 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.72 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 839 -> 570 MB.

@@ -28,17 +28,18 @@ def latest_per_key(df: DataFrame, key=READING_KEY, value: str = "temperature") -
 
     Written as a minimum over an ordering struct, so it aggregates partially
     on the map side: each task ships at most one row per key, even when one
-    key was delivered a huge number of times.  The winner depends only on row
-    contents, so the result is the same for any arrival order and merging the
-    same rows again changes nothing.
+    key was delivered a huge number of times.  The columns that decide are read
+    back from their ordering values, so they aren't shipped twice.  The winner
+    depends only on row contents, so the result is the same for any arrival
+    order and merging the same rows again changes nothing.
     """
     key = list(key)
-    others = [c for c in df.columns if c not in key]
     received, v, quality = F.col("received_at"), F.col(value), F.col("quality")
+    rest = [c for c in df.columns if c not in (*key, "received_at", value, "quality")]
     order = F.struct(
         received.isNull().alias("o0"), (-F.unix_micros(received)).alias("o1"),
         v.isNull().alias("o2"), (-v).alias("o3"),
-        quality.isNull().alias("o4"), quality.alias("o5"),
-        F.struct(*others).alias("row"))
+        quality.isNull().alias("o4"), quality.alias("o5"), *rest)
     best = df.groupBy(*key).agg(F.min(order).alias("_best"))
-    return best.select(*key, *[F.col(f"_best.row.{c}").alias(c) for c in others]).select(*df.columns)
+    return best.select(*key, F.timestamp_micros(-F.col("_best.o1")).alias("received_at"), (-F.col("_best.o3")).alias(value),
+                       F.col("_best.o5").alias("quality"), *[F.col(f"_best.{c}") for c in rest]).select(*df.columns)
