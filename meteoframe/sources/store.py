stream_latest_readings: balance the stored files by size, not by ranges

Symptom: Every merged batch read its shuffled readings twice and chose the latest versions twice.
Evidence: Rows were dealt by ranges before they were stored by year. To find the limits of the ranges, Spark first runs everything before them once more.
Fix: Spark now deals the rows by year and splits or joins the parts by their measured size. A year still has few files, and a large one several tasks. Splitting needs adaptive execution, which this library's sessions turn on.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 766 -> 451 s, shuffle 7.17 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.72 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 839 -> 570 MB; at 6 GB of input CPU 3745 -> 1855 s, shuffle 43.83 -> 20.42 GB, spill 1.91 -> 0.00 GB, read 10.85 -> 10.82 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 774 -> 447 s, shuffle 7.17 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.72 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 839 -> 570 MB.

@@ -81,8 +81,8 @@ def append_new_rows(df: DataFrame, table: str, key, schema, batch_name: str | No
         new = _unseen(df, table, list(key), schema, null_safe, prune_col)
     staging = f"{table}/_staging/{batch}-{uuid.uuid4().hex[:8]}"
     if prune_col is not None:
-        # Few files for each value, and several tasks for one with many rows.
-        new = new.repartitionByRange(*([tasks] if tasks else []), prune_col, F.xxhash64(*new.columns))
+        # Few files for each value, and several tasks for one with many rows.  Range limits need a first pass over the rows, sizes don't.
+        new = new.repartitionByRange(tasks, prune_col, F.xxhash64(*new.columns)) if tasks else new.hint("rebalance", prune_col)
     writer = new.write.mode("errorifexists")
     if prune_col is not None:
         writer = writer.partitionBy(prune_col)

@@ -10,7 +10,7 @@ from meteoframe.operators.joins import semi_join_ids
 from meteoframe.plans.precipitation import wet_day_counts
 from meteoframe.plans.quality import temperature_jumps
 from meteoframe.sources.lines import parse_temperature_lines
-from meteoframe.sources.store import write_partitioned_by_month
+from meteoframe.sources.store import append_new_rows, write_partitioned_by_month
 from meteoframe.sources.tables import register_views
 from tests.helpers import assert_same_rows, rows_of
 
@@ -102,3 +102,28 @@ def test_tables_as_views_for_sql(spark, sf0001):
                     "WHERE year(obs_date) BETWEEN 1950 AND 2014 GROUP BY 1 HAVING max_temperature IS NOT NULL")
     assert_same_rows(rows_of(top), rows_of(jobs.yearly_max_temperature(spark, sf0001)))
     assert spark.table("temperature_readings").schema == schemas.TABLES["temperature_readings"]
+
+
+def test_rows_are_computed_once_for_storing_them_by_year(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        computed.add(1)
+        return (i, None if i % 5 == 4 else 2000 + i % 5)
+
+    rows = spark.createDataFrame(spark.sparkContext.range(100).map(row), "id long, year int")
+    append_new_rows(rows, str(tmp_path), None, rows.schema, batch_name="0", prune_col="year")
+    assert computed.value == 100
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "batch=0"))), rows_of(rows))
+
+
+def test_a_large_year_is_stored_by_several_tasks(spark, tmp_path):
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "IF(id % 100 = 0, 1999, 2000) AS year")
+        append_new_rows(rows, str(tmp_path), None, rows.schema, batch_name="0", prune_col="year")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert len(list((tmp_path / "batch=0" / "year=2000").glob("*.parquet"))) > 2
+    assert spark.read.parquet(str(tmp_path / "batch=0")).distinct().count() == 100_000
