@@ -222,3 +222,25 @@ def test_days_without_a_date_stay_open_and_readings_without_an_arrival_are_in_ti
     assert_same_rows(rows_of(got), [*closed, ("1", None, 5.0, 5.0, 1), ("1", "2000-01-20", 4.0, 4.0, 1)])
     assert_same_rows(rows_of(ST.closed_daily_extremes(spark, str(tmp_path / "out"))), closed)
     assert [r.temperature for r in spark.read.parquet(str(tmp_path / "late" / "batch=*")).collect()] == [9.0]
+
+
+def test_versions_are_compared_only_in_years_of_several_batches(spark, tmp_path, monkeypatch):
+    # Readings made up for the test: year, temperature and day of arrival.
+    def merge(batch, *readings):
+        ST.merge_readings(spark.createDataFrame(readings, "y int, t double, d int").selectExpr(
+            "'1' AS station_id", "make_date(y, 1, 1) AS obs_date", "'06:00:00' AS obs_time", "t AS temperature", "'G' AS quality",
+            "make_timestamp(2020, 1, d, 0, 0, 0) AS received_at"), table, batch)
+
+    def current():
+        compared.clear()
+        return sorted((str(r.obs_date), r.temperature) for r in ST.current_readings(spark, table).collect())
+
+    table, compared, latest = str(tmp_path / "table"), [], ST.latest_per_key
+    assert ST.current_readings(spark, table).count() == 0
+    merge("0", (1990, 1.0, 1), (1990, 2.0, 2), (1991, 3.0, 1), (None, 4.0, 1))
+    monkeypatch.setattr(ST, "latest_per_key", lambda df: compared.append(df.count()) or latest(df))
+    assert current() == [("1990-01-01", 2.0), ("1991-01-01", 3.0), ("None", 4.0)]
+    assert compared == [1]  # readings without a date always are
+    merge("1", (1990, 5.0, 3), (1992, 6.0, 1), (None, 7.0, 2))
+    assert current() == [("1990-01-01", 5.0), ("1991-01-01", 3.0), ("1992-01-01", 6.0), ("None", 7.0)]
+    assert compared == [4]
